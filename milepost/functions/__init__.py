@@ -2,6 +2,7 @@
 
 from milepost.functions.columns import (
     GEOJSON_POINT_TYPE,
+    document_body,
     format_versions,
     json_type,
     parse_geojson,
@@ -14,6 +15,7 @@ from milepost.functions.columns import (
 
 __all__ = [
     "GEOJSON_POINT_TYPE",
+    "document_body",
     "format_versions",
     "json_type",
     "parse_geojson",
