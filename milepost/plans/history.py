@@ -21,6 +21,7 @@ from milepost.functions.columns import format_versions, point_geojson
 from milepost.operators.lookups import detector_attributes
 from milepost.operators.scope import Scope, filter_scope
 from milepost.operators.snapshots import collapse_snapshots, count_snapshot_rows, expand_dates
+from milepost.session import work_dir
 from milepost.sources.tables import MetadataTables, load_tables
 
 # Output columns of a history record, in order.
@@ -83,9 +84,15 @@ def build_history(tables: MetadataTables, scope: Scope | None = None, complete:
     """
     scope = scope or Scope()
     tables = _scoped(tables, scope)
-    groups = collapse_snapshots(count_snapshot_rows(tables.vds_versioned))
-    dims = detector_attributes(tables, inner=complete)
     how = "inner" if (complete or scope.filters_snapshots) else "left"
+    return history_from_counts(tables, count_snapshot_rows(tables.vds_versioned), how, complete)
+
+
+def history_from_counts(tables: MetadataTables, counted: DataFrame, how: str = "left",
+                        complete: bool = False) -> DataFrame:
+    """History records from counted snapshot rows ``(id, version, lanes, segment_length, n)``."""
+    groups = collapse_snapshots(counted)
+    dims = detector_attributes(tables, inner=complete)
     return history_from_groups(dims, groups, how)
 
 
@@ -107,9 +114,13 @@ def _maybe_publish(spark: SparkSession, df: DataFrame, output: str | None) -> Da
 
 
 def yearly_history(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Whole-table yearly history; with ``output``, also written partitioned by year."""
-    tables = load_tables(spark, tables_dir)
-    return _maybe_publish(spark, build_history(tables), output)
+    """Whole-table yearly history, written as a table partitioned by year.
+
+    The table goes to ``output``, or to a new folder of the shared work area;
+    the returned DataFrame reads the written table.
+    """
+    tables = load_tables(spark, tables_dir, verify=True)
+    return _maybe_publish(spark, build_history(tables), output or work_dir(spark, "yearly_history"))
 
 
 def yearly_history_since(spark: SparkSession, tables_dir: str,
@@ -123,11 +134,29 @@ def yearly_history_in_years(spark: SparkSession, tables_dir: str, years=(DEFAULT
     return build_history(load_tables(spark, tables_dir), Scope.of(years=list(years)))
 
 
-def detector_history(spark: SparkSession, tables_dir: str, detector_id=1009910,
+def busiest_detector(tables: MetadataTables) -> int:
+    """Id of the known detector with the most snapshot rows (smallest id on ties)."""
+    top = (tables.vds_versioned.join(tables.vds_id_all.select("id"), "id", "left_semi")
+           .groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+           .orderBy(F.col("n").desc(), F.col("id").asc())
+           .limit(1).collect())
+    if not top:
+        raise ValueError("no detector has snapshots")
+    return int(top[0]["id"])
+
+
+def detector_history(spark: SparkSession, tables_dir: str, detector_id=None,
                      since_year: int | None = None) -> DataFrame:
-    """History of one detector, optionally from ``since_year`` on."""
+    """History of one detector, optionally from ``since_year`` on.
+
+    The id may be an integer or its decimal text.  Without one, the detector
+    with the most snapshots is reported.
+    """
+    tables = load_tables(spark, tables_dir)
+    if detector_id is None:
+        detector_id = busiest_detector(tables)
     scope = Scope.of(detector_id=detector_id, years=None if since_year is None else int(since_year))
-    return build_history(load_tables(spark, tables_dir), scope)
+    return build_history(tables, scope)
 
 
 def complete_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,3 +212,19 @@ FROM (
 ) s
 LEFT JOIN geom_points_4326 gg ON s.gid = gg.gid
 """
+
+HISTORY_YEAR_SUMMARY_SQL = f"""
+WITH h AS ({YEARLY_HISTORY_SQL}),
+per AS (SELECT id, year, count(*) AS records, sum(len(versions)) AS dates
+        FROM h WHERE year IS NOT NULL GROUP BY id, year)
+SELECT year, count(*) AS detectors, CAST(sum(records) AS BIGINT) AS records,
+       CAST(sum(dates) AS BIGINT) AS dates, count(*) FILTER (WHERE records > 1) AS changed
+FROM per GROUP BY year
+"""
+
+COUNT_RECORDS_SQL = f"""
+WITH h AS ({YEARLY_HISTORY_SQL})
+SELECT count(DISTINCT id) AS documents, count(*) AS records,
+       count(DISTINCT (id, year)) AS years
+FROM h WHERE year IS NOT NULL
+"""

@@ -58,3 +58,10 @@ def field_types(store: DataFrame) -> DataFrame:
 def store_field_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which keys other jobs wrote inside year objects, and with which JSON types."""
     return field_types(read_store(spark, tables_dir))
+
+
+# Relational form of the default range scan, for DuckDB over the store table.
+SCAN_DOCUMENT_RANGE_SQL = f"""
+SELECT DISTINCT doc_id, body FROM tracking_docs
+WHERE doc_id >= '{DEFAULT_RANGE[0]}' AND doc_id <= '{DEFAULT_RANGE[1]}'
+"""
