@@ -65,8 +65,7 @@ def parse_version_list(text) -> Column:
     pieces = F.split(_col(text), ",")
     dates = F.transform(
         pieces,
-        lambda p: F.try_to_date(F.nullif(F.regexp_extract(p, ISO_DATE_PATTERN, 1), F.lit("")),
-                                F.lit("yyyy-MM-dd")),
+        lambda p: F.try_to_date(F.nullif(F.regexp_extract(p, ISO_DATE_PATTERN, 1), F.lit("")), "yyyy-MM-dd"),
     )
     return F.sort_array(F.filter(dates, lambda d: d.isNotNull()))
 
