@@ -213,3 +213,13 @@ def test_deliver_with_a_failing_sender_fails_the_job(spark, made_tables):
 
     with pytest.raises(Exception):
         sync.deliver_batches(spark, folder, size=1, send=refuse)
+
+
+def test_dry_run_after_sync_is_unchanged(spark, made_tables, scratch):
+    folder = _tables(made_tables)
+    merged = sync.sync_documents(spark, folder, store_root=scratch + "/a").collect()
+    synced = made_tables(vds_id_all=[], tracking_docs=[tuple(r) for r in merged])
+    statuses = {(r["doc_id"], r["year"]): r["status"]
+                for r in sync.dry_run(load_tables(spark, folder), read_store(spark, synced)).collect()}
+    assert statuses[("1", "2010")] == "unchanged" and statuses[("3", "2012")] == "unchanged"
+    assert statuses[("2", "2010")] == "blocked"
