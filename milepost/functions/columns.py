@@ -118,3 +118,56 @@ def document_body(doc_id: Column, years: Column) -> Column:
         years, lambda _, props: F.to_variant_object(F.struct(props.alias("properties"))))
     top = F.map_concat(F.create_map(F.lit("_id"), doc_id.cast("variant")), year_objects)
     return F.to_json(top)
+
+
+# A history record list read back from JSON with every number as a double, so
+# that values compare regardless of how a number was spelled.
+RECORD_LIST_AS_NUMBERS = (
+    "array<struct<name:string,cal_pm:string,abs_pm:double,latitude_4269:string,longitude_4269:string,"
+    "lanes:double,segment_length:string,freeway:double,direction:string,vdstype:string,district:double,"
+    "versions:array<string>,geojson:struct<type:string,crs:struct<type:string,properties:struct<name:string>>,"
+    "coordinates:array<double>>>>"
+)
+
+# Number types a variant may report; all are the same JSON type.
+_VARIANT_NUMBER_TYPES = r"DECIMAL\(\d+,\d+\)|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT"
+
+
+def _json_shape(value: Column) -> Column:
+    """Variant schema with every number type spelled NUMBER."""
+    return F.regexp_replace(F.schema_of_variant(value), _VARIANT_NUMBER_TYPES, "NUMBER")
+
+
+# Fields of a history record; others are compared as JSON text.
+_RECORD_FIELDS = ("name", "cal_pm", "abs_pm", "latitude_4269", "longitude_4269", "lanes", "segment_length",
+                  "freeway", "direction", "vdstype", "district", "versions", "geojson")
+
+
+def _record_keys(value: Column) -> Column:
+    records = F.try_variant_get(value, "$", "array<map<string,variant>>")
+    return F.transform(records, lambda r: F.array_sort(F.map_keys(r)))
+
+
+def _other_fields(value: Column) -> Column:
+    records = F.try_variant_get(value, "$", "array<map<string,variant>>")
+    known = F.array(*[F.lit(f) for f in _RECORD_FIELDS])
+    return F.transform(records, lambda r: F.to_json(F.map_filter(r, lambda k, _: ~F.array_contains(known, k))))
+
+
+def same_record_lists(left: Column, right: Column) -> Column:
+    """Whether two variant record lists hold the same JSON value.
+
+    Order inside the list matters; object key order and number spelling do
+    not.  The lists must have the same shape (JSON types, keys of every
+    record) and equal values once numbers are read as doubles.
+    """
+    typed_l = F.try_variant_get(left, "$", RECORD_LIST_AS_NUMBERS)
+    typed_r = F.try_variant_get(right, "$", RECORD_LIST_AS_NUMBERS)
+    return F.coalesce(
+        (F.to_json(left) == F.to_json(right))
+        | ((_json_shape(left) == _json_shape(right))
+           & _record_keys(left).eqNullSafe(_record_keys(right))
+           & _other_fields(left).eqNullSafe(_other_fields(right))
+           & typed_l.isNotNull()
+           & typed_l.eqNullSafe(typed_r)),
+        F.lit(False))

@@ -201,7 +201,7 @@ def test_deliver_batches_are_exact(spark, odd_dir, scratch):
     ids = sorted(int(r["doc_id"]) for r in batches)
     by_id = {int(r["doc_id"]): r["batch"] for r in batches}
     assert [by_id[i] for i in ids] == [n // 500 for n in range(len(ids))]
-    sent = [name for name in os.listdir(scratch + "/outbox") if name.startswith("batch=")]
+    sent = [name for name in os.listdir(scratch + "/outbox/requests") if name.startswith("batch=")]
     assert len(sent) == (len(ids) + 499) // 500
 
 
@@ -223,3 +223,18 @@ def test_dry_run_after_sync_is_unchanged(spark, made_tables, scratch):
                 for r in sync.dry_run(load_tables(spark, folder), read_store(spark, synced)).collect()}
     assert statuses[("1", "2010")] == "unchanged" and statuses[("3", "2012")] == "unchanged"
     assert statuses[("2", "2010")] == "blocked"
+
+
+def test_record_list_comparison_ignores_number_spelling(spark):
+    from milepost.functions.columns import same_record_lists
+    pairs = [
+        ('[{"abs_pm": 62.267000000000003013, "lanes": 1, "name": "a"}]', '[{"name": "a", "lanes": 1.0, "abs_pm": 62.267}]', True),
+        ('[{"lanes": "1"}]', '[{"lanes": 1}]', False),
+        ('[{"lanes": 1}, {"lanes": 2}]', '[{"lanes": 2}, {"lanes": 1}]', False),
+        ('[{"lanes": 1, "x": null}]', '[{"lanes": 1}]', False),
+        ('[{"lanes": 1, "extra": 5}]', '[{"lanes": 1, "extra": 6}]', False),
+        ('[]', '[]', True),
+    ]
+    df = spark.createDataFrame([(a, b) for a, b, _ in pairs], "a string, b string")
+    got = [r[0] for r in df.select(same_record_lists(F.parse_json("a"), F.parse_json("b"))).collect()]
+    assert got == [want for _, _, want in pairs]
