@@ -107,3 +107,8 @@ def test_edge_cases(spark, made_tables):
 def test_history_year_summary_matches_sql(spark, odd_dir, duck_odd):
     got = history.summarize_history_years(history.build_history(load_tables(spark, odd_dir)))
     assert_same_rows(rows_of(got), rows_of_sql(duck_odd, history.HISTORY_YEAR_SUMMARY_SQL))
+
+
+def test_complete_history_equals_inner_query(spark, odd_dir, duck_odd):
+    got = history.build_history(load_tables(spark, odd_dir), complete=True)
+    assert_same_rows(rows_of(got), rows_of_sql(duck_odd, history.COMPLETE_HISTORY_SQL))
