@@ -30,31 +30,45 @@ def _counted(df: DataFrame, key: str, values: list[str], prefix: str) -> DataFra
     return agg.withColumnRenamed(key, f"{prefix}_key")
 
 
+def join_geometry(links: DataFrame, geoms: DataFrame, how: str = "left") -> DataFrame:
+    """Resolve each link's ``gid`` to its point: adds ``geom_gid`` (null without a row), ``x``, ``y``.
+
+    The geometry is attached to the (small, one row per detector) link table
+    rather than to the fanned-out history, so it is looked up once per detector.
+    """
+    counted = (geoms.groupBy("gid", "x", "y").agg(F.count(F.lit(1)).alias("g_n"))
+               .withColumnRenamed("gid", "geom_gid"))
+    joined = links.join(counted, links.gid == counted.geom_gid, how)
+    return joined.withColumn("l_n", F.col("l_n") * F.coalesce(F.col("g_n"), F.lit(1))).drop("g_n")
+
+
 def point_links(tables: MetadataTables, inner: bool = False) -> DataFrame:
     """Point link of each detector with its geometry: link_id, gid, geom_gid, x, y, l_n."""
     links = _counted(tables.vds_points_4326, "vds_id", ["gid"], "l").withColumnRenamed("l_key", "link_id")
-    geoms = (tables.geom_points_4326
-             .groupBy("gid", "x", "y").agg(F.count(F.lit(1)).alias("g_n"))
-             .withColumnRenamed("gid", "geom_gid"))
-    joined = links.join(geoms, links.gid == geoms.geom_gid, "inner" if inner else "left")
-    return joined.withColumn("l_n", F.col("l_n") * F.coalesce(F.col("g_n"), F.lit(1))).drop("g_n")
+    return join_geometry(links, tables.geom_points_4326, "inner" if inner else "left")
 
 
-def detector_attributes(tables: MetadataTables, types: bool = True, districts: bool = True,
-                        freeways: bool = True, inner: bool = False,
-                        entities: DataFrame | None = None) -> DataFrame:
-    """Detectors with their point link, lookups and geometry, one row per distinct combination.
+def join_point_link(entities: DataFrame, links: DataFrame, how: str = "left") -> DataFrame:
+    """Attach the point link (and its geometry) on ``id = vds_id``; keeps unlinked detectors."""
+    return entities.join(links, F.col("id") == F.col("link_id"), how)
 
-    Columns: the ``vds_id_all`` columns, ``link_id``, ``gid``, ``geom_gid``,
-    ``x``, ``y``, ``type_id``, ``district_id``, ``freeway_id``,
-    ``freeway_dir`` (those requested) and ``mult``, the number of raw row
-    combinations the row stands for.  ``inner`` requires every piece.
+
+def join_lookup(dims: DataFrame, table: DataFrame, values: list[str], prefix: str,
+                how: str = "left") -> DataFrame:
+    """Attach one lookup by the point link's ``vds_id``, as distinct values with a count.
+
+    The join is keyed on the detector id with "has a link" as an extra
+    condition: the same rows as keying on the link's id, but the detector
+    side keeps its partitioning on ``id``.
     """
-    how = "inner" if inner else "left"
-    dims = entities if entities is not None else tables.vds_id_all
-    links = point_links(tables, inner=inner)
-    dims = dims.join(links, F.col("id") == F.col("link_id"), how)
-    factors = [F.coalesce(F.col("l_n"), F.lit(1))]
+    counted = _counted(table, "vds_id", values, prefix)
+    cond = (F.col("id") == F.col(f"{prefix}_key")) & F.col("link_id").isNotNull()
+    return dims.join(counted, cond, how).drop(f"{prefix}_key")
+
+
+def join_lookups(dims: DataFrame, tables: MetadataTables, types: bool = True, districts: bool = True,
+                 freeways: bool = True, how: str = "left") -> DataFrame:
+    """Attach type, district and freeway through the point link; ``mult`` counts the combinations."""
     wanted = []
     if types:
         wanted.append((tables.vds_vdstype, ["type_id"], "t"))
@@ -62,13 +76,26 @@ def detector_attributes(tables: MetadataTables, types: bool = True, districts: b
         wanted.append((tables.vds_district, ["district_id"], "d"))
     if freeways:
         wanted.append((tables.vds_freeway, ["freeway_id", "freeway_dir"], "f"))
+    mult = F.coalesce(F.col("l_n"), F.lit(1))
     for table, values, prefix in wanted:
-        counted = _counted(table, "vds_id", values, prefix)
-        cond = (F.col("id") == F.col(f"{prefix}_key")) & F.col("link_id").isNotNull()
-        dims = dims.join(counted, cond, how).drop(f"{prefix}_key")
-        factors.append(F.coalesce(F.col(f"{prefix}_n"), F.lit(1)))
-    mult = factors[0]
-    for f in factors[1:]:
-        mult = mult * f
+        dims = join_lookup(dims, table, values, prefix, how)
+        mult = mult * F.coalesce(F.col(f"{prefix}_n"), F.lit(1))
     drop = ["l_n"] + [f"{p}_n" for _, _, p in wanted]
     return dims.withColumn("mult", mult).drop(*drop)
+
+
+def detector_attributes(tables: MetadataTables, types: bool = True, districts: bool = True,
+                        freeways: bool = True, inner: bool = False,
+                        entities: DataFrame | None = None) -> DataFrame:
+    """Detectors with their point link, lookups and geometry, one row per distinct combination.
+
+    Columns: the ``vds_id_all`` columns, ``link_id``, ``gid``, ``geom_gid``,
+    ``x``, ``y``, ``type_id``, ``district_id``, ``freeway_id``,
+    ``freeway_dir`` (those requested) and ``mult``, the number of raw row
+    combinations the row stands for.  ``inner`` requires every piece (the
+    older all-inner form of the history).
+    """
+    how = "inner" if inner else "left"
+    dims = entities if entities is not None else tables.vds_id_all
+    dims = join_point_link(dims, point_links(tables, inner=inner), how)
+    return join_lookups(dims, tables, types, districts, freeways, how)

@@ -50,9 +50,17 @@ def _scoped(tables: MetadataTables, scope: Scope) -> MetadataTables:
     )
 
 
-def history_from_groups(dims: DataFrame, groups: DataFrame, how: str) -> DataFrame:
-    """Join detector combinations to collapsed snapshot groups and shape the records."""
-    joined = dims.join(groups, "id", how)
+def join_versions(dims: DataFrame, groups: DataFrame, how: str = "left") -> DataFrame:
+    """Fan each detector combination out to its collapsed snapshot groups (same ``id``).
+
+    ``left`` keeps detectors without snapshots; ``inner`` is used when a year
+    scope or the all-inner form requires a snapshot.
+    """
+    return dims.join(groups, "id", how)
+
+
+def project_properties(joined: DataFrame) -> DataFrame:
+    """Shape joined rows into history records: renamed columns, date strings, GeoJSON."""
     no_dates = F.array().cast("array<string>")
     return joined.select(
         "id",
@@ -74,6 +82,11 @@ def history_from_groups(dims: DataFrame, groups: DataFrame, how: str) -> DataFra
     )
 
 
+def history_from_groups(dims: DataFrame, groups: DataFrame, how: str) -> DataFrame:
+    """Join detector combinations to collapsed snapshot groups and shape the records."""
+    return project_properties(join_versions(dims, groups, how))
+
+
 def build_history(tables: MetadataTables, scope: Scope | None = None, complete: bool = False) -> DataFrame:
     """Yearly history records of the detectors in ``scope``.
 

@@ -43,13 +43,25 @@ def build_roster(tables: MetadataTables, legacy_latest_lanes: bool = False) -> D
     return roster_from_spans(tables, spans_of(tables), legacy_latest_lanes)
 
 
+def filter_current(spans: DataFrame) -> DataFrame:
+    """Spans whose last date is their district's newest date: detectors still in service."""
+    return spans.filter(F.col("latest") == F.col("latest_update"))
+
+
+def enrich_active(tables: MetadataTables, rows: DataFrame) -> DataFrame:
+    """Attach entity, point link, type, freeway and geometry to active rows.
+
+    The entity row is required (inner); the link and its lookups are optional
+    (left), found through the link as in the history.
+    """
+    attrs = detector_attributes(tables, types=True, districts=False, freeways=True)
+    return attrs.join(rows, "id").withColumn("copies", F.col("copies") * F.col("mult"))
+
+
 def roster_from_spans(tables: MetadataTables, spans: DataFrame, legacy_latest_lanes: bool = False) -> DataFrame:
     """The roster from service spans (see ``operators.spans.service_spans``)."""
-    spans = with_district_latest(spans)
-    active = spans.filter(F.col("latest") == F.col("latest_update"))
-    rows = first_last_rows(active, legacy_latest_lanes)
-    attrs = detector_attributes(tables, types=True, districts=False, freeways=True)
-    joined = attrs.join(rows, "id").withColumn("copies", F.col("copies") * F.col("mult"))
+    active = filter_current(with_district_latest(spans))
+    joined = enrich_active(tables, first_last_rows(active, legacy_latest_lanes))
     shaped = joined.select(
         "id", "name", "cal_pm", "abs_pm", "latitude", "longitude", "freeway_id", "freeway_dir",
         F.col("type_id").alias("vdstype"),
