@@ -54,10 +54,20 @@ def distinct_rows(store: DataFrame) -> DataFrame:
     return store.select("doc_id", "body").distinct()
 
 
+def stored_copies(store: DataFrame) -> DataFrame:
+    """``(doc_id, copies)``: the number of distinct stored rows of each id.
+
+    Distinct bodies are counted by their SHA-256 digest, so only ids and
+    32-byte digests are shuffled, not the bodies, and nothing is parsed.
+    """
+    digests = store.select("doc_id", F.sha2(F.col("body"), 256).alias("digest")).distinct()
+    return digests.groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies"))
+
+
 def classify_documents(store: DataFrame) -> DataFrame:
     """Distinct stored rows with ``doc``, ``status``, ``rev``, ``years`` and ``others``."""
     rows = distinct_rows(store)
-    copies = rows.groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies"))
+    copies = stored_copies(store)
     parsed = rows.withColumn("doc", parse_document(F.col("body")))
     doc = F.col("doc")
     id_value = doc["_id"]
