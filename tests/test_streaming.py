@@ -80,3 +80,26 @@ def test_rerun_without_new_files_changes_nothing(spark, tiny_dir, scratch):
     first = rows_of(history.streaming_yearly_history(spark, tiny_dir, state_root=scratch + "/x"))
     again = rows_of(history.streaming_yearly_history(spark, tiny_dir, state_root=scratch + "/x"))
     assert first == again
+
+
+def test_failed_batch_is_replayed_without_double_counting(spark, odd_dir, landing, scratch):
+    from milepost.streaming.snapshots import run_counts_stream
+    root = scratch + "/replay"
+    tables = load_tables(spark, odd_dir)
+    folder, land_next = landing
+    for _ in range(PARTS):
+        land_next()
+    history.write_base(spark, tables, root + "/history")
+    calls = {"n": 0}
+
+    def flaky(changed, batch_id):
+        history.refresh_history(spark, tables, root, changed, batch_id)
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("lost the executor running this batch")
+
+    with pytest.raises(Exception):
+        run_counts_stream(spark, folder + "/*.parquet", root, flaky, max_files_per_trigger=1)
+    got = history.streaming_yearly_history(spark, odd_dir, state_root=root, source=folder + "/*.parquet",
+                                           max_files_per_trigger=1)
+    assert rows_of(got) == rows_of(build_history(tables))
