@@ -14,16 +14,30 @@ from pyspark.sql import functions as F
 
 from milepost.session import work_dir
 from milepost.sources.tables import read_table
-from milepost.streaming.snapshots import read_log, run_counts_stream, table_stream_path, write_batch
+from milepost.streaming.snapshots import (
+    BATCH,
+    DEFAULT_COMPACT_EVERY,
+    read_log,
+    run_counts_stream,
+    table_stream_path,
+    write_batch,
+)
+
+
+LOG_SCHEMA = "district int, version date"
+
+
+def newest_dates(log: DataFrame) -> DataFrame:
+    return log.groupBy("district").agg(F.max("version").alias("version"), F.max(BATCH).alias(BATCH))
 
 
 def current_district_latest(spark: SparkSession, root: str) -> DataFrame:
-    log = read_log(spark, os.path.join(root, "district_latest"), "district int, version date")
-    return log.groupBy("district").agg(F.max("version").alias("version"))
+    return newest_dates(read_log(spark, os.path.join(root, "district_latest"), LOG_SCHEMA)).drop(BATCH)
 
 
 def streaming_district_latest(spark: SparkSession, tables_dir: str, state_root: str | None = None,
-                              source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                              source: str | None = None, max_files_per_trigger: int | None = None,
+                              compact_every: int = DEFAULT_COMPACT_EVERY) -> DataFrame:
     """Newest snapshot date per district, from the snapshot table read as a stream."""
     districts = read_table(spark, tables_dir, "vds_district").select(
         F.col("vds_id").alias("id"), F.col("district_id").alias("district"))
@@ -33,5 +47,7 @@ def streaming_district_latest(spark: SparkSession, tables_dir: str, state_root:
         newest = changed.join(districts, "id").groupBy("district").agg(F.max("version").alias("version"))
         write_batch(newest, os.path.join(root, "district_latest"), batch_id)
 
-    run_counts_stream(spark, source or table_stream_path(tables_dir), root, handler, max_files_per_trigger)
+    run_counts_stream(spark, source or table_stream_path(tables_dir), root, handler, max_files_per_trigger,
+                      compactions=[(os.path.join(root, "district_latest"), newest_dates, LOG_SCHEMA)],
+                      compact_every=compact_every)
     return current_district_latest(spark, root)

@@ -22,8 +22,10 @@ from milepost.sinks.snapshots import publish
 from milepost.sources.tables import MetadataTables, load_tables
 from milepost.streaming.snapshots import (
     BATCH,
+    DEFAULT_COMPACT_EVERY,
     current_counts,
     latest_per_key,
+    read_log,
     run_counts_stream,
     table_stream_path,
     write_batch,
@@ -56,19 +58,26 @@ def refresh_history(spark: SparkSession, tables: MetadataTables, root: str, chan
     write_batch(history_from_counts(scoped, counts, "inner"), os.path.join(root, "history"), batch_id)
 
 
+def newest_history(log: DataFrame) -> DataFrame:
+    return latest_per_key(log, ["id"])
+
+
 def current_history(spark: SparkSession, root: str) -> DataFrame:
     """The maintained history: each detector's records from its newest batch."""
-    log = spark.read.parquet(os.path.join(root, "history"))
-    return latest_per_key(log, ["id"]).select(*HISTORY_COLUMNS)
+    return newest_history(read_log(spark, os.path.join(root, "history"))).select(*HISTORY_COLUMNS)
 
 
 def maintain_history(spark: SparkSession, tables: MetadataTables, source: str, root: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None,
+                     compact_every: int = DEFAULT_COMPACT_EVERY) -> DataFrame:
     """Process every available snapshot file into the history kept under ``root``."""
-    write_base(spark, tables, os.path.join(root, "history"))
+    history_log = os.path.join(root, "history")
+    write_base(spark, tables, history_log)
     run_counts_stream(spark, source, root,
                       lambda changed, batch_id: refresh_history(spark, tables, root, changed, batch_id),
-                      max_files_per_trigger)
+                      max_files_per_trigger,
+                      compactions=[(history_log, newest_history, None)],
+                      compact_every=compact_every)
     return current_history(spark, root)
 
 
@@ -78,7 +87,8 @@ def compact_history(spark: SparkSession, root: str) -> str:
 
 
 def streaming_yearly_history(spark: SparkSession, tables_dir: str, state_root: str | None = None,
-                             source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                             source: str | None = None, max_files_per_trigger: int | None = None,
+                             compact_every: int = DEFAULT_COMPACT_EVERY) -> DataFrame:
     """Yearly history maintained from the snapshot table read as a stream.
 
     ``source`` is a folder (or glob) where snapshot files land; by default
@@ -87,4 +97,5 @@ def streaming_yearly_history(spark: SparkSession, tables_dir: str, state_root: s
     """
     tables = load_tables(spark, tables_dir)
     root = state_root or work_dir(spark, "streaming_yearly_history")
-    return maintain_history(spark, tables, source or table_stream_path(tables_dir), root, max_files_per_trigger)
+    return maintain_history(spark, tables, source or table_stream_path(tables_dir), root, max_files_per_trigger,
+                            compact_every)

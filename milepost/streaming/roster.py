@@ -19,8 +19,11 @@ from milepost.plans.roster import roster_from_spans
 from milepost.session import work_dir
 from milepost.sources.tables import MetadataTables, load_tables
 from milepost.streaming.snapshots import (
+    BATCH,
+    DEFAULT_COMPACT_EVERY,
     current_counts,
     latest_per_key,
+    read_log,
     run_counts_stream,
     table_stream_path,
     write_batch,
@@ -31,9 +34,12 @@ DATES_SCHEMA = ("id bigint, deployed date, latest date, "
                 "latest_configs array<struct<lanes:int,segment_length:decimal(9,3),n:bigint>>, rows bigint")
 
 
+def newest_dates(log: DataFrame) -> DataFrame:
+    return latest_per_key(log, ["id"])
+
+
 def current_roster(spark: SparkSession, tables: MetadataTables, root: str, view: str) -> DataFrame:
-    log = spark.read.parquet(os.path.join(root, "dates"))
-    dates = latest_per_key(log, ["id"]).drop("batch_id")
+    dates = newest_dates(read_log(spark, os.path.join(root, "dates"), DATES_SCHEMA)).drop(BATCH)
     roster = roster_from_spans(tables, spans_from_dates(dates, tables.vds_district))
     roster.createOrReplaceTempView(view)
     return spark.table(view)
@@ -41,7 +47,8 @@ def current_roster(spark: SparkSession, tables: MetadataTables, root: str, view:
 
 def streaming_active_roster(spark: SparkSession, tables_dir: str, state_root: str | None = None,
                             source: str | None = None, max_files_per_trigger: int | None = None,
-                            view: str = "streaming_active_roster") -> DataFrame:
+                            view: str = "streaming_active_roster",
+                            compact_every: int = DEFAULT_COMPACT_EVERY) -> DataFrame:
     """Active roster maintained from the snapshot table read as a stream, published as a view."""
     tables = load_tables(spark, tables_dir)
     root = state_root or work_dir(spark, "streaming_active_roster")
@@ -51,5 +58,7 @@ def streaming_active_roster(spark: SparkSession, tables_dir: str, state_root: st
         counts = current_counts(spark, os.path.join(root, "counts")).join(ids, "id", "left_semi")
         write_batch(dates_from_counts(counts), os.path.join(root, "dates"), batch_id)
 
-    run_counts_stream(spark, source or table_stream_path(tables_dir), root, handler, max_files_per_trigger)
+    run_counts_stream(spark, source or table_stream_path(tables_dir), root, handler, max_files_per_trigger,
+                      compactions=[(os.path.join(root, "dates"), newest_dates, DATES_SCHEMA)],
+                      compact_every=compact_every)
     return current_roster(spark, tables, root, view)

@@ -103,3 +103,10 @@ def test_failed_batch_is_replayed_without_double_counting(spark, odd_dir, landin
     got = history.streaming_yearly_history(spark, odd_dir, state_root=root, source=folder + "/*.parquet",
                                            max_files_per_trigger=1)
     assert rows_of(got) == rows_of(build_history(tables))
+
+
+def test_compacted_logs_give_the_same_history(spark, odd_dir, landing, scratch):
+    got = _run_in_steps(lambda **kw: history.streaming_yearly_history(spark, odd_dir, compact_every=2, **kw),
+                        landing, state_root=scratch + "/c")
+    assert os.path.isdir(scratch + "/c/counts_base") and os.path.isdir(scratch + "/c/history_base")
+    assert rows_of(got) == rows_of(build_history(load_tables(spark, odd_dir)))
