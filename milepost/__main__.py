@@ -52,6 +52,7 @@ JOBS = {
     "approx_detectors_per_year": quality.approx_detectors_per_year,
     "postmile_numeric": quality.postmile_numeric_report,
     "point_geojson": quality.point_geojson_report,
+    "configuration_changes": quality.configuration_changes,
     "streaming_yearly_history": streaming_history.streaming_yearly_history,
     "streaming_district_latest": district.streaming_district_latest,
     "streaming_active_roster": streaming_roster.streaming_active_roster,

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.columns import point_geojson, postmile_numeric
@@ -265,3 +265,31 @@ def _profile_sql(name: str) -> str:
 
 
 INGEST_METADATA_SQL = "\nUNION ALL\n".join(_profile_sql(name) for name in SOURCE_TABLES)
+
+
+def changes_of_configuration(versions: DataFrame) -> DataFrame:
+    """Release dates on which a detector's configuration differs from its previous release.
+
+    The configuration of a detector on a date is the sorted set of distinct
+    (lanes, segment_length) pairs among its rows of that date (nulls count as
+    values), so repeated rows change nothing.  The window runs over one row
+    per detector and date, never over raw rows, so a detector with a huge
+    number of repeated rows costs no more than its number of dates.
+    """
+    per_date = (count_snapshot_rows(versions)
+                .groupBy("id", "version")
+                .agg(F.array_sort(F.collect_list(F.struct("lanes", "segment_length"))).alias("configurations")))
+    order = Window.partitionBy("id").orderBy("version")
+    with_previous = per_date.select(
+        "id", "version", "configurations",
+        F.lag("version").over(order).alias("previous_version"),
+        F.lag("configurations").over(order).alias("previous_configurations"))
+    return (with_previous
+            .filter(F.col("previous_version").isNotNull()
+                    & ~F.col("configurations").eqNullSafe(F.col("previous_configurations")))
+            .select("id", "version", "previous_version", "previous_configurations", "configurations"))
+
+
+def configuration_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each detector's lanes or segment length changed between consecutive releases."""
+    return changes_of_configuration(read_table(spark, tables_dir, "vds_versioned"))

@@ -107,3 +107,28 @@ def test_decimal_text_keeps_scale(spark):
     df = spark.createDataFrame([(decimal.Decimal("3.698"), decimal.Decimal("0.000100"))],
                                "a decimal(9,3), b decimal(9,6)")
     assert df.select(F.col("a").cast("string"), F.col("b").cast("string")).first() == ("3.698", "0.000100")
+
+
+def test_configuration_changes_match_python(spark, odd_dir, duck_odd):
+    from collections import defaultdict
+    per = defaultdict(lambda: defaultdict(set))
+    for i, v, lanes, length in duck_odd.sql("SELECT id, version, lanes, segment_length FROM vds_versioned").fetchall():
+        per[i][v].add((lanes, None if length is None else str(length)))
+
+    def ordered(configs):
+        return tuple(sorted(configs, key=lambda c: (c[0] is not None, c[0] or 0, c[1] is not None, c[1] or "")))
+
+    want = set()
+    for i, dates in per.items():
+        days = sorted(dates)
+        for before, after in zip(days, days[1:]):
+            if dates[before] != dates[after]:
+                want.add((i, after.isoformat(), before.isoformat(), ordered(dates[before]), ordered(dates[after])))
+    def conf(cs):
+        return tuple((c["lanes"], None if c["segment_length"] is None else str(c["segment_length"])) for c in cs)
+
+    got = set()
+    for r in quality.configuration_changes(spark, odd_dir).collect():
+        got.add((r["id"], r["version"].isoformat(), r["previous_version"].isoformat(),
+                 conf(r["previous_configurations"]), conf(r["configurations"])))
+    assert got == want and len(got) > 0
