@@ -1,6 +1,6 @@
 """Attaching the lookup tables to detectors.
 
-Semantics kept from the relational job: the point link is joined on
+Semantics: the point link is joined on
 ``id = vds_id``, and type, district and freeway are looked up by the
 **link's** ``vds_id``, so a detector without a point link also gets null
 type, district and freeway.  Geometry is found through the link's ``gid``.

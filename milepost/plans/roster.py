@@ -4,7 +4,7 @@ A detector is active when it appears in its district's newest snapshot.  The
 roster lists each active detector with its first and latest configuration,
 its location, lookups and numeric postmile, and is published as a view.
 
-Semantics kept from the relational definition: snapshots are tied to a
+Semantics: snapshots are tied to a
 district through ``vds_district`` directly (not through the point link);
 every combination of snapshot rows at the first and last date, and of type
 and freeway rows, gives a row; type, freeway and geometry are found through
@@ -139,7 +139,7 @@ def district_roster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Relational forms for DuckDB over views named like the tables; they follow
-# the original view definition (spans, double self-join for the first and
+# the roster's definition step by step (spans, double self-join for the first and
 # last rows, district freshness, enrichment) and are used to check the plans.
 _SPANS_SQL = """
   SELECT v.id, d.district_id AS district, min(v.version) AS deployed, max(v.version) AS latest,
