@@ -64,34 +64,43 @@ def stored_copies(store: DataFrame) -> DataFrame:
     return digests.groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies"))
 
 
-def classify_documents(store: DataFrame) -> DataFrame:
-    """Distinct stored rows with ``doc``, ``status``, ``rev``, ``years`` and ``others``."""
-    rows = distinct_rows(store)
-    copies = stored_copies(store)
-    parsed = rows.withColumn("doc", parse_document(F.col("body")))
-    doc = F.col("doc")
+def document_status(doc: Column, doc_id: Column, copies: Column) -> Column:
+    """Status of a stored row from its parsed body, its id and its id's distinct-row count."""
     id_value = doc["_id"]
-    id_ok = (F.schema_of_variant(id_value) == "STRING") & (
-        F.variant_get(id_value, "$", "string") == F.col("doc_id"))
+    id_ok = (F.schema_of_variant(id_value) == "STRING") & (F.variant_get(id_value, "$", "string") == doc_id)
     bad_year = F.exists(
         F.map_entries(doc),
         lambda e: is_year_key(e["key"]) & year_object(e["value"]).isNull())
-    status = (F.when(doc.isNull(), F.lit("malformed"))
-              .when(id_value.isNull() | ~F.coalesce(id_ok, F.lit(False)), F.lit("id_mismatch"))
-              .when(bad_year, F.lit("bad_year"))
-              .when(F.col("copies") > 1, F.lit("conflict"))
-              .otherwise(F.lit("ok")))
+    return (F.when(doc.isNull(), F.lit("malformed"))
+            .when(id_value.isNull() | ~F.coalesce(id_ok, F.lit(False)), F.lit("id_mismatch"))
+            .when(bad_year, F.lit("bad_year"))
+            .when(copies > 1, F.lit("conflict"))
+            .otherwise(F.lit("ok")))
+
+
+def rows_with_copies(store: DataFrame) -> DataFrame:
+    """Distinct stored rows ``(doc_id, body, copies)``, not parsed."""
+    return distinct_rows(store).join(stored_copies(store), "doc_id")
+
+
+def classify_rows(rows: DataFrame) -> DataFrame:
+    """Parse rows ``(doc_id, body, copies, ...)`` and add ``doc``, ``status``, ``rev``, ``years``, ``others``."""
+    parsed = rows.withColumn("doc", parse_document(F.col("body")))
+    doc = F.col("doc")
     keys = F.array_sort(F.map_keys(doc))
-    return (parsed.join(copies, "doc_id")
-            .select(
-                "doc_id",
-                "body",
-                "doc",
-                status.alias("status"),
-                F.try_variant_get(doc["_rev"], "$", "string").alias("rev"),
-                F.filter(keys, is_year_key).alias("years"),
-                F.filter(keys, lambda k: ~is_year_key(k) & ~k.isin(*RESERVED_KEYS)).alias("others"),
-            ))
+    return parsed.select(
+        "*",
+        document_status(doc, F.col("doc_id"), F.col("copies")).alias("status"),
+        F.try_variant_get(doc["_rev"], "$", "string").alias("rev"),
+        F.filter(keys, is_year_key).alias("years"),
+        F.filter(keys, lambda k: ~is_year_key(k) & ~k.isin(*RESERVED_KEYS)).alias("others"),
+    )
+
+
+def classify_documents(store: DataFrame) -> DataFrame:
+    """Distinct stored rows with ``doc``, ``status``, ``rev``, ``years`` and ``others``."""
+    return classify_rows(rows_with_copies(store)).select(
+        "doc_id", "body", "doc", "status", "rev", "years", "others")
 
 
 def documents_report(store: DataFrame) -> DataFrame:
