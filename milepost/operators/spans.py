@@ -58,13 +58,25 @@ def district_latest(spans: DataFrame) -> DataFrame:
     return spans.groupBy("district").agg(F.max("latest").alias("version"))
 
 
-def with_district_latest(spans: DataFrame) -> DataFrame:
+def district_latest_of(versions: DataFrame, districts: DataFrame) -> DataFrame:
+    """Newest snapshot date per district, straight from the snapshots.
+
+    Reads two columns and combines each detector's newest date map-side, so
+    it costs a fraction of the span aggregation it would otherwise repeat.
+    """
+    per_id = versions.groupBy("id").agg(F.max("version").alias("latest"))
+    dist = districts.select(F.col("vds_id").alias("id"), F.col("district_id").alias("district")).distinct()
+    return district_latest(per_id.join(dist, "id"))
+
+
+def with_district_latest(spans: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Spans with ``latest_update``, their district's newest date.
 
-    The district table is one row per district, so adaptive execution
-    broadcasts it from its measured size.
+    ``latest`` is the per-district table (from ``district_latest_of``);
+    without it, it is derived from the spans.  It holds one row per
+    district, so adaptive execution broadcasts it from its measured size.
     """
-    latest = district_latest(spans).withColumnRenamed("version", "latest_update")
+    latest = (latest if latest is not None else district_latest(spans)).withColumnRenamed("version", "latest_update")
     return spans.join(latest, "district")
 
 

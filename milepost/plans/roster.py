@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from milepost.functions.columns import postmile_numeric
 from milepost.operators.lookups import detector_attributes
 from milepost.operators.spans import (
-    district_latest as latest_per_district,
+    district_latest_of,
     first_last_rows,
     repeat_rows,
     service_spans,
@@ -38,9 +38,13 @@ def spans_of(tables: MetadataTables) -> DataFrame:
     return service_spans(tables.vds_versioned, tables.vds_district)
 
 
+def latest_of(tables: MetadataTables) -> DataFrame:
+    return district_latest_of(tables.vds_versioned, tables.vds_district)
+
+
 def build_roster(tables: MetadataTables, legacy_latest_lanes: bool = False) -> DataFrame:
     """Active detectors with first/latest configuration, location and lookups."""
-    return roster_from_spans(tables, spans_of(tables), legacy_latest_lanes)
+    return roster_from_spans(tables, spans_of(tables), legacy_latest_lanes, latest_of(tables))
 
 
 def filter_current(spans: DataFrame) -> DataFrame:
@@ -58,9 +62,10 @@ def enrich_active(tables: MetadataTables, rows: DataFrame) -> DataFrame:
     return attrs.join(rows, "id").withColumn("copies", F.col("copies") * F.col("mult"))
 
 
-def roster_from_spans(tables: MetadataTables, spans: DataFrame, legacy_latest_lanes: bool = False) -> DataFrame:
+def roster_from_spans(tables: MetadataTables, spans: DataFrame, legacy_latest_lanes: bool = False,
+                      latest: DataFrame | None = None) -> DataFrame:
     """The roster from service spans (see ``operators.spans.service_spans``)."""
-    active = filter_current(with_district_latest(spans))
+    active = filter_current(with_district_latest(spans, latest))
     joined = enrich_active(tables, first_last_rows(active, legacy_latest_lanes))
     shaped = joined.select(
         "id", "name", "cal_pm", "abs_pm", "latitude", "longitude", "freeway_id", "freeway_dir",
@@ -96,7 +101,7 @@ def service_span(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def district_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest snapshot date of each district."""
-    return latest_per_district(spans_of(load_tables(spark, tables_dir)))
+    return latest_of(load_tables(spark, tables_dir))
 
 
 def first_last_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +113,7 @@ def first_last_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def retired(tables: MetadataTables) -> DataFrame:
-    spans = with_district_latest(spans_of(tables))
+    spans = with_district_latest(spans_of(tables), latest_of(tables))
     gone = spans.filter(F.col("latest") < F.col("latest_update"))
     known = tables.vds_id_all.select("id", F.lit(True).alias("in_entities"))
     return (gone.join(known, "id", "left")
@@ -123,7 +128,7 @@ def retired_detectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def roster_summary(tables: MetadataTables) -> DataFrame:
-    spans = with_district_latest(spans_of(tables))
+    spans = with_district_latest(spans_of(tables), latest_of(tables))
     counts = spans.groupBy("district").agg(
         F.max("latest_update").alias("latest_update"),
         F.count(F.lit(1)).alias("detectors"),
