@@ -73,7 +73,6 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(20, truncate=80)
-    spark.stop()
     return 0
 
 

@@ -123,7 +123,8 @@ def _maybe_publish(spark: SparkSession, df: DataFrame, output: str | None) -> Da
     if output is None:
         return df
     write_history(df, output)
-    return spark.read.parquet(output).select(*HISTORY_COLUMNS)
+    written = spark.read.parquet(output).withColumn("year", F.col("year").cast("int"))
+    return written.select(*HISTORY_COLUMNS)
 
 
 def yearly_history(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
