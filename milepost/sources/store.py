@@ -54,16 +54,40 @@ def distinct_rows(store: DataFrame) -> DataFrame:
     return store.select("doc_id", "body").distinct()
 
 
+def body_digest(body: Column) -> Column:
+    """SHA-256 of a stored body; rows are told apart by it instead of by the whole text."""
+    return F.sha2(body, 256)
+
+
 def stored_copies(store: DataFrame) -> DataFrame:
     """``(doc_id, copies)``: the number of distinct stored rows of each id.
 
     Distinct bodies are counted by their SHA-256 digest, so only ids and
     32-byte digests are shuffled, not the bodies, and nothing is parsed.
     """
-    digests = store.select("doc_id", F.sha2(F.col("body"), 256).alias("digest")).distinct()
+    digests = store.select("doc_id", body_digest(F.col("body")).alias("digest")).distinct()
     return digests.groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies"))
 
 
+def digest_index(store: DataFrame) -> DataFrame:
+    """``(doc_id, digest, copies)``: one narrow row per distinct stored row."""
+    digests = store.select("doc_id", body_digest(F.col("body")).alias("digest")).distinct()
+    copies = digests.groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies"))
+    return digests.join(copies, "doc_id")
+
+
+def digest_rows(store: DataFrame) -> DataFrame:
+    """Distinct stored rows ``(doc_id, digest, body)``, one per id and body digest.
+
+    Copies are dropped map-side by the partial aggregate.  The result is
+    hash-partitioned on ``(doc_id, digest)``, which later joins on the same
+    keys reuse, so the bodies are shuffled once.  Two different bodies with
+    one SHA-256 digest would count as one row.
+    """
+    return (store.select("doc_id", body_digest(F.col("body")).alias("digest"), "body")
+            .groupBy("doc_id", "digest").agg(F.any_value("body").alias("body")))
+
+
 def document_status(doc: Column, doc_id: Column, copies: Column) -> Column:
     """Status of a stored row from its parsed body, its id and its id's distinct-row count."""
     id_value = doc["_id"]
@@ -79,8 +103,12 @@ def document_status(doc: Column, doc_id: Column, copies: Column) -> Column:
 
 
 def rows_with_copies(store: DataFrame) -> DataFrame:
-    """Distinct stored rows ``(doc_id, body, copies)``, not parsed."""
-    return distinct_rows(store).join(stored_copies(store), "doc_id")
+    """Distinct stored rows ``(doc_id, digest, body, copies)``, not parsed.
+
+    The copy counts travel on the narrow digest table and meet the bodies
+    on ``(doc_id, digest)``, the bodies' own partitioning.
+    """
+    return digest_rows(store).join(digest_index(store), ["doc_id", "digest"])
 
 
 def classify_rows(rows: DataFrame) -> DataFrame:
