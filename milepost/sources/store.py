@@ -131,11 +131,6 @@ def classify_documents(store: DataFrame) -> DataFrame:
         "doc_id", "body", "doc", "status", "rev", "years", "others")
 
 
-def documents_report(store: DataFrame) -> DataFrame:
-    """One row per distinct stored row: doc_id, status, rev, years, others."""
-    return classify_documents(store).select("doc_id", "status", "rev", "years", "others")
-
-
 def valid_documents(classified: DataFrame) -> DataFrame:
     """The ``ok`` rows, one per doc_id."""
     return classified.filter(F.col("status") == "ok")

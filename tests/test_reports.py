@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from milepost.functions.columns import parse_version_list, point_geojson, postmile_numeric
 from milepost.plans import documents, history, quality, roster
-from milepost.sources.tables import load_tables
 from tests.helpers import assert_same_rows, rows_of, rows_of_sql
 
 CASES = [
