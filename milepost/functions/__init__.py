@@ -9,6 +9,7 @@ from milepost.functions.columns import (
     parse_version_list,
     point_geojson,
     postmile_numeric,
+    sort_versions,
     version_year,
     year_start,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "parse_version_list",
     "point_geojson",
     "postmile_numeric",
+    "sort_versions",
     "version_year",
     "year_start",
 ]

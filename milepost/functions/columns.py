@@ -50,6 +50,11 @@ def year_start(year: int) -> Column:
     return F.lit(_dt.date(int(year), 1, 1))
 
 
+def sort_versions(versions) -> Column:
+    """Sort a list of dates (or of structs led by a date) ascending, repeats kept."""
+    return F.sort_array(_col(versions))
+
+
 def format_versions(versions) -> Column:
     """Render an array of dates as zero-padded ``YYYY-MM-DD`` strings, order kept."""
     return F.transform(_col(versions), lambda d: F.date_format(d, "yyyy-MM-dd"))

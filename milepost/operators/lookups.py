@@ -99,3 +99,9 @@ def detector_attributes(tables: MetadataTables, types: bool = True, districts: b
     dims = entities if entities is not None else tables.vds_id_all
     dims = join_point_link(dims, point_links(tables, inner=inner), how)
     return join_lookups(dims, tables, types, districts, freeways, how)
+
+
+def join_complete_only(tables: MetadataTables, entities: DataFrame | None = None) -> DataFrame:
+    """The older all-inner attachment: only detectors with a link, type, district,
+    freeway and geometry row, every combination counted."""
+    return detector_attributes(tables, inner=True, entities=entities)

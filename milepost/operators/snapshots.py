@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.columns import sort_versions
+
 CONFIG_COLUMNS = ("lanes", "segment_length")
 
 
@@ -42,8 +44,8 @@ def collapse_snapshots(counted: DataFrame, key: str = "id", version: str = "vers
             .repartition(key)
             .withColumn("year", F.year(version))
             .groupBy(key, "year", *attributes)
-            .agg(F.sort_array(F.collect_list(F.struct(F.col(version).alias("version"),
-                                                      F.col("n").alias("n")))).alias("dates")))
+            .agg(sort_versions(F.collect_list(F.struct(F.col(version).alias("version"),
+                                                       F.col("n").alias("n")))).alias("dates")))
 
 
 def expand_dates(dates: Column, multiplier: Column | None = None) -> Column:

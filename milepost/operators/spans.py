@@ -43,11 +43,19 @@ def service_spans(versions: DataFrame, districts: DataFrame) -> DataFrame:
     return spans_from_dates(detector_dates(versions), districts)
 
 
-def spans_from_dates(dates: DataFrame, districts: DataFrame) -> DataFrame:
-    """Attach districts to per-detector dates (see ``service_spans``)."""
+def join_version_district(dates: DataFrame, districts: DataFrame) -> DataFrame:
+    """Tie per-detector snapshot dates to the detector's district straight by id (inner).
+
+    The district table is reduced to distinct rows with a count ``dn`` first.
+    """
     dist = (districts.groupBy("vds_id", "district_id").agg(F.count(F.lit(1)).alias("dn"))
             .withColumnRenamed("vds_id", "id").withColumnRenamed("district_id", "district"))
-    return dates.join(dist, "id").select(
+    return dates.join(dist, "id")
+
+
+def spans_from_dates(dates: DataFrame, districts: DataFrame) -> DataFrame:
+    """Attach districts to per-detector dates (see ``service_spans``)."""
+    return join_version_district(dates, districts).select(
         "id", "district", "deployed", "latest",
         (F.col("rows") * F.col("dn")).alias("snapshots"),
         "deployed_configs", "latest_configs")

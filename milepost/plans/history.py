@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.columns import format_versions, point_geojson
-from milepost.operators.lookups import detector_attributes
+from milepost.operators.lookups import detector_attributes, join_complete_only
 from milepost.operators.scope import Scope, filter_scope
 from milepost.operators.snapshots import collapse_snapshots, count_snapshot_rows, expand_dates
 from milepost.session import work_dir
@@ -105,7 +105,7 @@ def history_from_counts(tables: MetadataTables, counted: DataFrame, how: str = "
                         complete: bool = False) -> DataFrame:
     """History records from counted snapshot rows ``(id, version, lanes, segment_length, n)``."""
     groups = collapse_snapshots(counted)
-    dims = detector_attributes(tables, inner=complete)
+    dims = join_complete_only(tables) if complete else detector_attributes(tables)
     return history_from_groups(dims, groups, how)
 
 
