@@ -23,18 +23,19 @@ DEFAULT_RANGE = ("1000000", "1099999")
 def read_documents(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Validate every distinct stored row and list its revision, year keys and other keys.
 
-    Rows that are not ``ok`` are written with their status to ``quarantine``
-    (a new folder under the shared work area by default).
+    The classified rows are written once to a new folder of the shared work
+    area; rows that are not ``ok`` are quarantined with their status to
+    ``quarantine`` (by default next to them), and the report is read back
+    from the written rows, so the store is parsed once.
     """
     classified = classify_documents(read_store(spark, tables_dir))
-    target = quarantine or work_dir(spark, "quarantine")
-    (classified.filter(F.col("status") != "ok")
-     .select("doc_id", "body", "status")
-     .write.mode("errorifexists").parquet(target))
-    return classified.select(
-        "doc_id", "status", "rev",
-        F.when(F.col("doc").isNotNull(), F.col("years")).alias("years"),
-        F.when(F.col("doc").isNotNull(), F.col("others")).alias("others"))
+    root = work_dir(spark, "read_documents")
+    (classified.select("doc_id", "body", "status", "rev", "years", "others")
+     .write.mode("errorifexists").parquet(root + "/classified"))
+    written = spark.read.parquet(root + "/classified")
+    (written.filter(F.col("status") != "ok").select("doc_id", "body", "status")
+     .write.mode("errorifexists").parquet(quarantine or root + "/quarantine"))
+    return written.select("doc_id", "status", "rev", "years", "others")
 
 
 def scan_document_range(spark: SparkSession, tables_dir: str, start: str = DEFAULT_RANGE[0],
