@@ -53,3 +53,31 @@ def test_no_single_partition_exchange_over_data(spark, odd_dir):
     for df in (history.build_history(tables), sync.plan_sync(tables, read_store(spark, odd_dir)),
                roster.build_roster(tables)):
         assert "SinglePartition" not in plan_text(df)
+
+
+def formatted_plan(spark, df) -> str:
+    return spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def exchange_inputs(text: str) -> list[str]:
+    """The ``Input`` line of every Exchange node of a formatted plan."""
+    blocks = text.split("\n\n")
+    return [b for b in blocks if b.lstrip().startswith("(") and ") Exchange" in b.split("\n")[0]]
+
+
+def test_sync_shuffles_stored_bodies_once(spark, odd_dir):
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = sync.plan_sync(load_tables(spark, odd_dir), read_store(spark, odd_dir))
+        text = formatted_plan(spark, df)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    # A body crosses an exchange as the column itself or inside the buffer
+    # (``first``) of the partial aggregate that keeps one body per digest.
+    inputs = [b.split("Input")[1].split("\n")[0] for b in exchange_inputs(text)]
+    with_bodies = [i for i in inputs if "body#" in i or "first#" in i]
+    assert len(inputs) > 5 and len(with_bodies) == 1, with_bodies
+    assert text.count("tracking_docs.parquet") >= 1 and text.count("vds_versioned.parquet") == 1
