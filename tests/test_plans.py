@@ -81,3 +81,17 @@ def test_sync_shuffles_stored_bodies_once(spark, odd_dir):
     with_bodies = [i for i in inputs if "body#" in i or "first#" in i]
     assert len(inputs) > 5 and len(with_bodies) == 1, with_bodies
     assert text.count("tracking_docs.parquet") >= 1 and text.count("vds_versioned.parquet") == 1
+
+
+def test_history_shuffles_detector_rows_once(spark, odd_dir):
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = formatted_plan(spark, history.build_history(load_tables(spark, odd_dir)))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    inputs = [b.split("Input")[1].split("\n")[0] for b in exchange_inputs(text)]
+    assert len([i for i in inputs if "name#" in i]) == 1
+    assert text.count("vds_versioned.parquet") == 1
