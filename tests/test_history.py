@@ -39,6 +39,7 @@ def test_since_and_in_years_equal_the_whole_history_restricted(spark, odd_dir):
     listed = history.build_history(tables, Scope.of(years=[2009, 2012, 2012]))
     assert_same_rows(rows_of(listed), rows_of(full.filter(F.col("year").isin(2009, 2012))))
     assert history.build_history(tables, Scope.of(years=[])).count() == 0
+    full.unpersist()
 
 
 def test_detector_history_accepts_text_ids(spark, odd_dir):

@@ -56,6 +56,8 @@ def test_no_single_partition_exchange_over_data(spark, odd_dir):
 
 
 def formatted_plan(spark, df) -> str:
+    # Cached tables from other tests would replace parts of the plan.
+    spark.catalog.clearCache()
     return spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
