@@ -45,12 +45,15 @@ _STEPS = mix(_SEEDS) | np.uint64(1)
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """The 16 upper bits of the least value of each coordinate's hash over a set."""
+    """The least value of each coordinate's hash over a set.
+
+    All 64 bits are kept: with fewer, lists of a large corpus fill up with chance meetings.
+    """
     least = np.full(COORDINATES, np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(shingles), 8192):
         part = shingles[at:at + 8192, None]
         least = np.minimum(least, ((part ^ _SEEDS) * _STEPS).min(axis=0))
-    return (mix(least) >> np.uint64(48)).astype(np.uint16).view(np.int16)
+    return least.view(np.int64)
 
 
 def set_digest(shingles: np.ndarray) -> bytes:
@@ -67,7 +70,7 @@ def _sketches(batches):
                 marks.append(signature(shingles) if len(shingles) else None)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-             pa.array(marks, pa.list_(pa.int16()))],
+             pa.array(marks, pa.list_(pa.int64()))],
             ["doc_id", "n_shingles", "digest", "marks"])
 
 
@@ -198,7 +201,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     sketches = stored(documents.mapInArrow(
-        _sketches, "doc_id long, n_shingles long, digest binary, marks array<short>"), "sketches")
+        _sketches, "doc_id long, n_shingles long, digest binary, marks array<long>"), "sketches")
     classes = stored(
         sketches.filter("doc_id is not null and digest is not null").groupBy("digest")
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
