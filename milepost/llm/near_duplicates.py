@@ -10,7 +10,7 @@ Jaccard similarity of at least 0.75.  The steps:
    0.75, and rarer above), so they meet in a list even if each class skips its
    ``MATCHES - 1`` longest lists: the prefix rule.  Lists of one class are
    skipped too.  This keeps passages that many documents share from joining them.
-3. Each list has a hub, its smallest class.  Members that agree with the hub in
+3. Each list has a hub, its smallest class, or a smaller one that this is close to.  Members that agree with the hub in
    ``NEAR_HUB`` coordinates join the hub's *group*; the rest of a list is matched
    against the list by counting collisions, and keeps pairs with ``MATCHES``.
 4. Groups are compared on full shingle sets, in blocks of bounded size.  Only
@@ -36,9 +36,10 @@ from milepost.llm.text_arrays import mix, shingle_sets, text_slices, words_of
 COORDINATES = 32
 MATCHES = 15
 NEAR_HUB = 7
-BLOCK_CLASSES = 1024
-BLOCK_SHINGLES = 1 << 20
-COLUMNS_AT_ONCE = 4096
+BLOCK_CLASSES = 512
+BLOCK_SHINGLES = 1 << 19
+COLUMNS_AT_ONCE = 2048
+TEXT_SLOTS = 1 << 20
 
 _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64))
 _STEPS = mix(_SEEDS) | np.uint64(1)
@@ -105,8 +106,7 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
         has = np.zeros((len(sets), COLUMNS_AT_ONCE), np.float32)
         has[owner[a:b], column[a:b] - low] = 1
         common += has @ has.T
-    common = common.astype(np.int64)
-    return 100 * common >= 75 * (sizes[:, None] + sizes[None, :] - common)
+    return np.stack([100 * row >= 75 * (size + sizes - row) for row, size in zip(common.astype(np.int32), sizes)])
 
 
 def spanning_links(links: np.ndarray) -> list[tuple[int, int]]:
@@ -147,17 +147,25 @@ def _candidate_groups(classes: DataFrame) -> DataFrame:
     posted = stored(own.select("node", F.explode(F.slice("lists", F.lit(1), F.col("take"))).alias("at"))
                     .select("node", "at.place", "at.value"), "postings")
 
-    first = posted.groupBy("place", "value").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = posted.join(first.drop("n"), ["place", "value"])
-    # A hub that itself follows a smaller hub passes its lists on to that one.
-    above = (members.groupBy("node").agg(F.min("hub").alias("top"))
-             .select(F.col("node").alias("hub"), "top"))
-    members = members.join(above, "hub").drop("hub").withColumnRenamed("top", "hub")
-    marks = classes.select("node", "marks")
-    hubs = members.select("hub").distinct().join(
-        marks.select(F.col("node").alias("hub"), F.col("marks").alias("hub_marks")), "hub")
-    near = (members.select("hub", "node").distinct().join(marks, "node").join(hubs, "hub")
-            .select("hub", "node", "marks", _agreeing("marks", "hub_marks").alias("agree")))
+    lists = posted.groupBy("place", "value").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    members = posted.join(lists.drop("n"), ["place", "value"])
+    marks = stored(classes.join(posted.select("node").distinct(), "node").select("node", "marks"), "marks")
+    hub_marks = marks.select(F.col("node").alias("hub"), F.col("marks").alias("hub_marks"))
+
+    def with_agreement(pairs: DataFrame) -> DataFrame:
+        return (pairs.select("hub", "node").distinct().join(marks, "node").join(hub_marks, "hub")
+                .withColumn("agree", _agreeing("marks", "hub_marks")))
+
+    # A hub that is itself close to a smaller hub passes its lists on to that one, and so on upwards.
+    hubs = members.select(F.col("hub").alias("node")).distinct()
+    up = stored(with_agreement(members.join(hubs, "node")).filter(F.col("agree") >= MATCHES)
+                .groupBy("node").agg(F.min("hub").alias("up")), "hubs")
+    top = up.select(F.col("node").alias("hub"), F.col("up").alias("top"))
+    for _ in range(3):
+        top = (top.join(up.withColumnRenamed("node", "top"), "top")
+               .select("hub", F.col("up").alias("top")))
+    members = members.join(top, "hub").drop("hub").withColumnRenamed("top", "hub")
+    near = with_agreement(members).select("hub", "node", "marks", "agree")
     near = stored(near, "near_hubs")
     groups = near.filter(F.col("agree") >= NEAR_HUB).select("hub", "node")
 
@@ -179,7 +187,11 @@ def _confirmed_links(documents: DataFrame, classes: DataFrame, groups: DataFrame
              .select("hub", F.ceil(F.greatest(F.col("members") / BLOCK_CLASSES, F.col("total") / BLOCK_SHINGLES))
                      .cast("int").alias("blocks")))
     wanted = groups.join(sizes.select("hub"), "hub").select("hub", "node", "digest", "doc_id")
-    sets = (wanted.join(documents.select("doc_id", "text"), "doc_id").select("hub", "node", "digest", "text")
+    # Most documents are in no group.  At most TEXT_SLOTS rows sort them out before texts are shuffled.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(TEXT_SLOTS))
+    slots = wanted.select(slot.alias("slot")).distinct()
+    texts = (documents.withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi").select("doc_id", "text"))
+    sets = (wanted.join(texts, "doc_id").select("hub", "node", "digest", "text")
             .mapInArrow(_with_sets, "hub long, node long, shingles binary"))
     blocked = (sets.join(sizes, "hub")
                .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
