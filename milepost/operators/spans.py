@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from milepost.operators.snapshots import count_snapshot_rows
 
+# Up to so many districts, a row for each is broadcast.
+BROADCAST_DISTRICTS = 100_000
+
 
 def detector_dates(versions: DataFrame) -> DataFrame:
     """Per detector: first and last date, their configurations, and the row count."""
@@ -77,15 +80,17 @@ def district_latest_of(versions: DataFrame, districts: DataFrame) -> DataFrame:
     return district_latest(per_id.join(dist, "id"))
 
 
-def with_district_latest(spans: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+def with_district_latest(spans: DataFrame, latest: DataFrame, districts: DataFrame) -> DataFrame:
     """Spans with ``latest_update``, their district's newest date.
 
-    ``latest`` is the per-district table (from ``district_latest_of``);
-    without it, it is derived from the spans.  It holds one row per
-    district, so adaptive execution broadcasts it from its measured size.
+    ``latest`` is the per-district table (from ``district_latest_of``).  There are
+    few districts and some hold much of all detectors, so it is broadcast rather
+    than have the spans shuffled by district; ``districts``, the table it stems from,
+    tells whether it is small enough.
     """
-    latest = (latest if latest is not None else district_latest(spans)).withColumnRenamed("version", "latest_update")
-    return spans.join(latest, "district")
+    latest = latest.withColumnRenamed("version", "latest_update")
+    few = districts.select("district_id").distinct().limit(BROADCAST_DISTRICTS + 1).count() <= BROADCAST_DISTRICTS
+    return spans.join(F.broadcast(latest) if few else latest, "district")
 
 
 def first_last_rows(spans: DataFrame, legacy_latest_lanes: bool = False) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.columns import postmile_numeric
 from milepost.operators.lookups import detector_attributes
+from milepost.operators.spans import district_latest as newest_of_spans
 from milepost.operators.spans import (
     district_latest_of,
     first_last_rows,
@@ -65,7 +66,8 @@ def enrich_active(tables: MetadataTables, rows: DataFrame) -> DataFrame:
 def roster_from_spans(tables: MetadataTables, spans: DataFrame, legacy_latest_lanes: bool = False,
                       latest: DataFrame | None = None) -> DataFrame:
     """The roster from service spans (see ``operators.spans.service_spans``)."""
-    active = filter_current(with_district_latest(spans, latest))
+    latest = latest if latest is not None else newest_of_spans(spans)
+    active = filter_current(with_district_latest(spans, latest, tables.vds_district))
     joined = enrich_active(tables, first_last_rows(active, legacy_latest_lanes))
     shaped = joined.select(
         "id", "name", "cal_pm", "abs_pm", "latitude", "longitude", "freeway_id", "freeway_dir",
@@ -113,7 +115,7 @@ def first_last_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def retired(tables: MetadataTables) -> DataFrame:
-    spans = with_district_latest(spans_of(tables), latest_of(tables))
+    spans = with_district_latest(spans_of(tables), latest_of(tables), tables.vds_district)
     gone = spans.filter(F.col("latest") < F.col("latest_update"))
     known = tables.vds_id_all.select("id", F.lit(True).alias("in_entities"))
     return (gone.join(known, "id", "left")
@@ -128,7 +130,7 @@ def retired_detectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def roster_summary(tables: MetadataTables) -> DataFrame:
-    spans = with_district_latest(spans_of(tables), latest_of(tables))
+    spans = with_district_latest(spans_of(tables), latest_of(tables), tables.vds_district)
     counts = spans.groupBy("district").agg(
         F.max("latest_update").alias("latest_update"),
         F.count(F.lit(1)).alias("detectors"),
@@ -141,87 +143,3 @@ def roster_summary(tables: MetadataTables) -> DataFrame:
 def district_roster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per district: detectors, active and retired as of its newest snapshot."""
     return roster_summary(load_tables(spark, tables_dir))
-
-
-# Relational forms for DuckDB over views named like the tables; they follow
-# the roster's definition step by step (spans, double self-join for the first and
-# last rows, district freshness, enrichment) and are used to check the plans.
-_SPANS_SQL = """
-  SELECT v.id, d.district_id AS district, min(v.version) AS deployed, max(v.version) AS latest,
-         count(*) AS snapshots
-  FROM vds_versioned v JOIN vds_district d ON v.id = d.vds_id
-  GROUP BY v.id, d.district_id
-"""
-
-SERVICE_SPAN_SQL = _SPANS_SQL
-
-DISTRICT_LATEST_SQL = """
-SELECT d.district_id AS district, max(v.version) AS version
-FROM vds_versioned v JOIN vds_district d ON v.id = d.vds_id
-GROUP BY d.district_id
-"""
-
-FIRST_LAST_ATTRIBUTES_SQL = f"""
-WITH spans AS ({_SPANS_SQL})
-SELECT s.id, s.district, s.deployed, s.latest,
-       a.lanes AS deployed_lanes, a.segment_length AS deployed_length,
-       b.lanes AS latest_lanes, b.segment_length AS latest_length
-FROM spans s
-JOIN vds_versioned a ON a.id = s.id AND a.version = s.deployed
-JOIN vds_versioned b ON b.id = s.id AND b.version = s.latest
-"""
-
-
-def _roster_sql(latest_lanes_from: str) -> str:
-    return f"""
-WITH spans AS ({_SPANS_SQL}),
-details AS (
-  SELECT s.id, s.deployed, s.latest, s.district,
-         a.lanes AS deployed_lanes, a.segment_length AS deployed_length,
-         {latest_lanes_from}.lanes AS latest_lanes, b.segment_length AS latest_length
-  FROM spans s
-  JOIN vds_versioned a ON a.id = s.id AND a.version = s.deployed
-  JOIN vds_versioned b ON b.id = s.id AND b.version = s.latest
-),
-district_updates AS ({DISTRICT_LATEST_SQL}),
-service_history AS (
-  SELECT l.id, l.deployed, d.version AS latest_update, l.deployed_lanes, l.deployed_length,
-         l.latest_lanes, l.latest_length, l.district
-  FROM details l JOIN district_updates d ON l.district = d.district
-  WHERE l.latest = d.version
-)
-SELECT v.id, v.name, v.cal_pm, v.abs_pm, v.latitude, v.longitude, vf.freeway_id, vf.freeway_dir,
-       vt.type_id AS vdstype, s.deployed, s.latest_update, s.deployed_lanes, s.deployed_length,
-       s.latest_lanes, s.latest_length, s.district, g.gid,
-       CASE WHEN g.gid IS NULL THEN NULL ELSE {{'x': g.x, 'y': g.y}} END AS geom,
-       TRY_CAST(regexp_replace(v.cal_pm, '[^0-9.^]', '', 'g') AS DECIMAL(12,3)) AS cal_pm_numeric
-FROM vds_id_all v
-LEFT JOIN vds_points_4326 p ON v.id = p.vds_id
-LEFT JOIN vds_vdstype vt ON p.vds_id = vt.vds_id
-LEFT JOIN vds_freeway vf ON p.vds_id = vf.vds_id
-LEFT JOIN geom_points_4326 g ON p.gid = g.gid
-JOIN service_history s ON v.id = s.id
-"""
-
-
-ACTIVE_ROSTER_SQL = _roster_sql("b")
-
-ACTIVE_ROSTER_LEGACY_SQL = _roster_sql("a")
-
-RETIRED_DETECTORS_SQL = f"""
-WITH spans AS ({_SPANS_SQL}), latest AS ({DISTRICT_LATEST_SQL})
-SELECT s.id, s.district, s.deployed, s.latest, l.version AS district_latest,
-       EXISTS (SELECT 1 FROM vds_id_all v WHERE v.id = s.id) AS in_entities
-FROM spans s JOIN latest l ON s.district = l.district
-WHERE s.latest < l.version
-"""
-
-DISTRICT_ROSTER_SUMMARY_SQL = f"""
-WITH spans AS ({_SPANS_SQL}), latest AS ({DISTRICT_LATEST_SQL})
-SELECT s.district, max(l.version) AS latest_update, count(*) AS detectors,
-       count(*) FILTER (WHERE s.latest = l.version) AS active,
-       count(*) FILTER (WHERE s.latest < l.version) AS retired,
-       min(s.deployed) AS first_deployed
-FROM spans s JOIN latest l ON s.district = l.district
-GROUP BY s.district
-"""

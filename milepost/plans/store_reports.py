@@ -19,6 +19,14 @@ from milepost.sources.tables import read_store
 # Default id range of a range scan: the seven-digit ids starting with 10.
 DEFAULT_RANGE = ("1000000", "1099999")
 
+# Fields of a stored history record and their types.
+STORED_FIELDS = {
+    "name": "string", "cal_pm": "string", "abs_pm": "double", "latitude_4269": "string", "longitude_4269": "string",
+    "lanes": "int", "segment_length": "string", "freeway": "int", "direction": "string", "vdstype": "string",
+    "district": "int", "versions": "array<string>",
+    "geojson": "struct<type:string,crs:struct<type:string,properties:struct<name:string>>,coordinates:array<double>>",
+}
+
 
 def read_documents(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Validate every distinct stored row and list its revision, year keys and other keys.
@@ -30,7 +38,8 @@ def read_documents(spark: SparkSession, tables_dir: str, quarantine: str | None
     """
     classified = classify_documents(read_store(spark, tables_dir))
     root = work_dir(spark, "read_documents")
-    (classified.select("doc_id", "body", "status", "rev", "years", "others")
+    doubtful = F.when(F.col("status") != "ok", F.col("body"))
+    (classified.select("doc_id", doubtful.alias("body"), "status", "rev", "years", "others")
      .write.mode("errorifexists").parquet(root + "/classified"))
     written = spark.read.parquet(root + "/classified")
     (written.filter(F.col("status") != "ok").select("doc_id", "body", "status")
@@ -38,6 +47,33 @@ def read_documents(spark: SparkSession, tables_dir: str, quarantine: str | None
     return written.select("doc_id", "status", "rev", "years", "others")
 
 
+def history_in_store(store: DataFrame) -> DataFrame:
+    """History records held by valid stored documents, as flat rows.
+
+    A field that is missing or of another JSON type is null; the others stay.
+    """
+    years = (valid_documents(classify_documents(store)).select("doc_id", F.explode("doc").alias("key", "value"))
+             .filter(is_year_key(F.col("key"))))
+    records = F.try_variant_get(F.try_variant_get("value", "$", "map<string,variant>")["properties"], "$", "array<variant>")
+    record = F.try_variant_get("record", "$", "map<string,variant>")
+    rows = (years.select("doc_id", F.col("key").cast("int").alias("year"), F.explode(records).alias("record"))
+            .withColumn("record", record).filter("record is not null"))
+
+    def field(name: str, kind: str):
+        value = F.col("record")[name]
+        found = F.try_variant_get(value, "$", kind)
+        # Reading as text would also turn numbers and lists into text.
+        return F.when(F.schema_of_variant(value) == "STRING", found) if kind == "string" else (
+            F.when(F.schema_of_variant(value) != "STRING", found))
+
+    return rows.select("doc_id", "year", *(field(name, kind).alias(name) for name, kind in STORED_FIELDS.items()))
+
+
+def stored_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history records that the exported store holds."""
+    return history_in_store(read_store(spark, tables_dir))
+
+
 def scan_document_range(spark: SparkSession, tables_dir: str, start: str = DEFAULT_RANGE[0],
                         end: str = DEFAULT_RANGE[1]) -> DataFrame:
     """Whole stored rows with ``start <= doc_id <= end``; the filter reaches the Parquet scan."""

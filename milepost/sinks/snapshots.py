@@ -2,9 +2,8 @@
 
 Spark cannot safely overwrite a folder it is reading, and a half-written
 folder must never become the current one.  So every run writes a new
-snapshot folder; only after the write has committed is the ``CURRENT``
-pointer of the store replaced (write a temporary pointer, then rename it),
-which readers follow.  A failed write raises and leaves the pointer alone.
+snapshot folder; only after the write has committed does the store get a new
+``CURRENT`` pointer file, and readers follow the newest one.  A failed write raises and leaves the pointer alone.
 Nothing is ever deleted here.
 """
 
@@ -31,30 +30,42 @@ def new_snapshot_path(root: str) -> str:
 
 
 def write_pointer(spark: SparkSession, root: str, target: str) -> None:
-    """Atomically point ``root/CURRENT`` at ``target``."""
+    """Make ``target`` the current snapshot of ``root``.
+
+    Each switch adds the pointer file with the next number, by a rename that is
+    complete or has not happened.  The highest number counts, so at every moment
+    there is a current snapshot.  Of two writers at once, one fails.
+    """
     jvm = spark.sparkContext._jvm
     fs, root_path = _fs(spark, root)
     tmp = jvm.org.apache.hadoop.fs.Path(root_path, f".{POINTER_NAME}-{uuid.uuid4().hex}")
-    final = jvm.org.apache.hadoop.fs.Path(root_path, POINTER_NAME)
+    number = max(_pointers(fs, root_path), default=0) + 1
+    final = jvm.org.apache.hadoop.fs.Path(root_path, f"{POINTER_NAME}-{number:09d}")
     out = fs.create(tmp, False)
     try:
         out.write(bytearray(target.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(final):
-        # Hadoop's rename does not replace; keep the old pointer under a unique name.
-        fs.rename(final, jvm.org.apache.hadoop.fs.Path(root_path, f".{POINTER_NAME}-old-{uuid.uuid4().hex}"))
-    if not fs.rename(tmp, final):
+    if fs.exists(final) or not fs.rename(tmp, final):
         raise IOError(f"could not switch {root} to {target}")
 
 
+def _pointers(fs, root_path) -> list[int]:
+    """Numbers of the pointer files under a store's folder."""
+    if not fs.exists(root_path):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(root_path)]
+    return [int(name.rpartition("-")[2]) for name in names if name.startswith(f"{POINTER_NAME}-")]
+
+
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
-    """The folder ``root/CURRENT`` points at, or None for a store never published."""
+    """The folder that the newest pointer of ``root`` names, or None for a store never published."""
     jvm = spark.sparkContext._jvm
     fs, root_path = _fs(spark, root)
-    final = jvm.org.apache.hadoop.fs.Path(root_path, POINTER_NAME)
-    if not fs.exists(final):
+    numbers = _pointers(fs, root_path)
+    if not numbers:
         return None
+    final = jvm.org.apache.hadoop.fs.Path(root_path, f"{POINTER_NAME}-{max(numbers):09d}")
     stream = fs.open(final)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))

@@ -40,8 +40,25 @@ def is_year_key(key: Column) -> Column:
 
 
 def parse_document(body: Column) -> Column:
-    """Body text as ``map<string, variant>``; null when it is not a JSON object."""
-    return F.from_json(body, DOCUMENT_TYPE)
+    """Body text as ``map<string, variant>``; null when it is not one JSON object.
+
+    The body is read as the only element of a list, so text before or after the
+    object makes it invalid.  An object that repeats a key has no single meaning
+    and is invalid too.
+    """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    read = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{DOCUMENT_TYPE}>", options)
+    doc = F.when(F.size(read) == 1, F.get(read, F.lit(0)))
+    return F.when(F.size(F.array_distinct(F.map_keys(doc))) == F.size(doc), doc)
+
+
+def has_inexact_numbers(body: Column) -> Column:
+    """Whether a document holds a number that a parsed value cannot keep exactly.
+
+    Those have more than 38 digits or an exponent of three digits or more.
+    """
+    numbers = F.regexp_replace(body, r'"(?:[^"\\]|\\.)*+"', "")
+    return numbers.rlike(r"[0-9.]{39,}|[eE][+-]?[0-9]{3,}")
 
 
 def year_object(value: Column) -> Column:

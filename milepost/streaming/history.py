@@ -27,6 +27,7 @@ from milepost.streaming.snapshots import (
     latest_per_key,
     read_log,
     run_counts_stream,
+    committed,
     table_stream_path,
     write_batch,
 )
@@ -34,15 +35,9 @@ from milepost.streaming.snapshots import (
 BASE_BATCH = -1
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def write_base(spark: SparkSession, tables: MetadataTables, history_log: str) -> None:
     """Log the no-snapshot record of every detector as batch -1 (once)."""
-    if _exists(spark, os.path.join(history_log, f"{BATCH}={BASE_BATCH}")):
+    if committed(spark, os.path.join(history_log, f"{BATCH}={BASE_BATCH}")):
         return
     nothing = (tables.vds_versioned.limit(0)
                .groupBy("id", "version", "lanes", "segment_length").agg(F.count(F.lit(1)).alias("n")))

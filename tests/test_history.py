@@ -1,4 +1,4 @@
-"""Yearly history: against the relational form, its scopes, and hand-made edge cases."""
+"""Yearly history: against a plain Python calculation, its scopes, and hand-made edge cases."""
 
 from __future__ import annotations
 
@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 from milepost.operators.scope import Scope
 from milepost.plans import history
 from milepost.sources.tables import load_tables
-from tests.helpers import assert_same_rows, d, dec, rows_of, rows_of_sql
+from tests import expected
+from tests.helpers import assert_same_rows, d, dec, rows_of
 
 KEY = list(history.HISTORY_KEY)
 
 
 @pytest.mark.parametrize("which", ["odd", "sf"])
-def test_history_equals_relational_query(spark, which, odd_dir, sf_dir, duck_odd, duck_sf):
+def test_history_equals_the_calculation(spark, which, odd_dir, sf_dir, duck_odd, duck_sf):
     folder, con = (odd_dir, duck_odd) if which == "odd" else (sf_dir, duck_sf)
     got = history.build_history(load_tables(spark, folder))
     assert tuple(got.columns) == history.HISTORY_COLUMNS
-    assert_same_rows(rows_of(got), rows_of_sql(con, history.YEARLY_HISTORY_SQL))
+    assert_same_rows(rows_of(got), expected.as_counter(expected.history(con)))
 
 
 def test_written_history_is_partitioned_by_year(spark, tiny_dir, scratch):
@@ -105,11 +106,11 @@ def test_edge_cases(spark, made_tables):
     assert Counter(k[0] for k in rows) == Counter({1: 1, 2: 1, 3: 3, 4: 1, 5: 1})
 
 
-def test_history_year_summary_matches_sql(spark, odd_dir, duck_odd):
+def test_history_year_summary(spark, odd_dir, duck_odd):
     got = history.summarize_history_years(history.build_history(load_tables(spark, odd_dir)))
-    assert_same_rows(rows_of(got), rows_of_sql(duck_odd, history.HISTORY_YEAR_SUMMARY_SQL))
+    assert_same_rows(rows_of(got), expected.as_counter(expected.year_summary(duck_odd)))
 
 
-def test_complete_history_equals_inner_query(spark, odd_dir, duck_odd):
+def test_complete_history_equals_the_calculation(spark, odd_dir, duck_odd):
     got = history.build_history(load_tables(spark, odd_dir), complete=True)
-    assert_same_rows(rows_of(got), rows_of_sql(duck_odd, history.COMPLETE_HISTORY_SQL))
+    assert_same_rows(rows_of(got), expected.as_counter(expected.history(duck_odd, complete=True)))

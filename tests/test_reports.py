@@ -1,4 +1,4 @@
-"""Roster and data-quality reports against their relational forms, plus column cases."""
+"""Roster and data-quality reports against SQL or a plain Python calculation, plus column cases."""
 
 from __future__ import annotations
 
@@ -8,29 +8,31 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.functions.columns import parse_version_list, point_geojson, postmile_numeric
-from milepost.plans import documents, history, quality, roster
+from milepost.plans import documents, quality, roster
+from tests import expected
 from tests.helpers import assert_same_rows, rows_of, rows_of_sql
 
 CASES = [
-    ("service_span", roster.service_span, roster.SERVICE_SPAN_SQL),
-    ("district_latest", roster.district_latest, roster.DISTRICT_LATEST_SQL),
-    ("first_last_attributes", roster.first_last_attributes, roster.FIRST_LAST_ATTRIBUTES_SQL),
-    ("retired_detectors", roster.retired_detectors, roster.RETIRED_DETECTORS_SQL),
-    ("district_roster_summary", roster.district_roster_summary, roster.DISTRICT_ROSTER_SUMMARY_SQL),
-    ("active_roster", roster.active_roster, roster.ACTIVE_ROSTER_SQL),
-    ("active_roster_legacy", roster.active_roster_legacy, roster.ACTIVE_ROSTER_LEGACY_SQL),
+    ("service_span", roster.service_span, expected.spans),
+    ("district_latest", roster.district_latest, expected.district_latest),
+    ("first_last_attributes", roster.first_last_attributes, expected.first_last),
+    ("retired_detectors", roster.retired_detectors, expected.retired),
+    ("district_roster_summary", roster.district_roster_summary, expected.roster_summary),
+    ("active_roster", roster.active_roster, expected.roster),
+    ("active_roster_legacy", roster.active_roster_legacy, lambda con: expected.roster(con, legacy=True)),
     ("duplicate_snapshots", quality.duplicate_snapshots, quality.DUPLICATE_SNAPSHOTS_SQL),
     ("orphan_snapshots", quality.orphan_snapshots, quality.ORPHAN_SNAPSHOTS_SQL),
     ("lookup_conflicts", quality.lookup_conflicts, quality.LOOKUP_CONFLICTS_SQL),
     ("missing_lookups_report", quality.missing_lookups_report, quality.MISSING_LOOKUPS_REPORT_SQL),
     ("postmile_numeric", quality.postmile_numeric_report, quality.POSTMILE_NUMERIC_SQL),
-    ("count_records", documents.count_records, history.COUNT_RECORDS_SQL),
+    ("count_records", documents.count_records, expected.record_counts),
 ]
 
 
-@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_relational_form(spark, odd_dir, duck_odd, name, job, sql):
-    assert_same_rows(rows_of(job(spark, odd_dir)), rows_of_sql(duck_odd, sql))
+@pytest.mark.parametrize("name,job,wanted", CASES, ids=[c[0] for c in CASES])
+def test_report_matches(spark, odd_dir, duck_odd, name, job, wanted):
+    rows = rows_of_sql(duck_odd, wanted) if isinstance(wanted, str) else expected.as_counter(wanted(duck_odd))
+    assert_same_rows(rows_of(job(spark, odd_dir)), rows)
 
 
 def test_ingest_profile_and_landing(spark, odd_dir, duck_odd, scratch):

@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.operators.scope import Scope
-from milepost.plans import history, sync
+from milepost.plans import sync
 from milepost.plans.documents import build_documents, render_documents
 from milepost.sinks.snapshots import current_snapshot
 from milepost.sources.store import classify_documents
 from milepost.sources.tables import load_tables, read_store
+from tests import expected
 from tests.helpers import d, dec
 
 YEAR = re.compile(r"[0-9]{4}")
@@ -40,13 +41,9 @@ def text(value) -> str:
 
 
 def expected_updates(con, since_year=None):
-    """Update documents built in Python from the relational history."""
-    sql = history.YEARLY_HISTORY_SQL
-    cur = con.sql(sql)
-    cols = cur.columns
+    """Update documents built from the calculated history."""
     docs = defaultdict(dict)
-    for row in cur.fetchall():
-        r = dict(zip(cols, row))
+    for r in expected.history(con):
         if r["year"] is None or (since_year is not None and r["year"] < since_year):
             continue
         rec = {k: r[k] for k in ("name", "cal_pm", "abs_pm", "lanes", "freeway", "direction",
@@ -201,8 +198,8 @@ def test_deliver_batches_are_exact(spark, odd_dir, scratch):
     ids = sorted(int(r["doc_id"]) for r in batches)
     by_id = {int(r["doc_id"]): r["batch"] for r in batches}
     assert [by_id[i] for i in ids] == [n // 500 for n in range(len(ids))]
-    sent = [name for name in os.listdir(scratch + "/outbox/requests") if name.startswith("batch=")]
-    assert len(sent) == (len(ids) + 499) // 500
+    sent = spark.read.parquet(scratch + "/outbox/requests")
+    assert {r["batch"]: len(json.loads(r["payload"])["docs"]) for r in sent.collect()} == Counter(by_id.values())
 
 
 def test_deliver_with_a_failing_sender_fails_the_job(spark, made_tables):
@@ -238,3 +235,38 @@ def test_record_list_comparison_ignores_number_spelling(spark):
     df = spark.createDataFrame([(a, b) for a, b, _ in pairs], "a string, b string")
     got = [r[0] for r in df.select(same_record_lists(F.parse_json("a"), F.parse_json("b"))).collect()]
     assert got == [want for _, _, want in pairs]
+
+
+def _two_detectors(made_tables, bodies=()):
+    return made_tables(
+        vds_id_all=[(1, "A", "1", 1.0, None, None), (2, "B", "2", 2.0, None, None)],
+        vds_versioned=[(1, d("2013-05-01"), 2, dec("1.000")), (1, d("2014-05-01"), 3, dec("1.000")),
+                       (2, d("2014-05-01"), 4, dec("1.000"))],
+        tracking_docs=list(bodies))
+
+
+def test_each_sync_builds_on_what_the_last_one_left(spark, made_tables, scratch):
+    folder, root = _two_detectors(made_tables), scratch + "/store"
+    sync.sync_documents(spark, folder, store_root=root)
+    left = sync.sync_one_detector(spark, folder, detector_id=2, store_root=root)
+    assert {r["doc_id"] for r in left.collect()} == {"1", "2"}
+
+
+def test_listed_years_in_steps_give_the_same_store_as_at_once(spark, made_tables, scratch):
+    folder = _two_detectors(made_tables)
+    sync.sync_listed_years(spark, folder, years=[2013], store_root=scratch + "/steps")
+    steps = sync.sync_listed_years(spark, folder, years=[2014], store_root=scratch + "/steps")
+    once = sync.sync_listed_years(spark, folder, years=[2014, 2013, 2013], store_root=scratch + "/once")
+    as_store = lambda df: {r["doc_id"]: text(json.loads(r["body"])) for r in df.collect()}
+    assert as_store(steps) == as_store(once)
+    assert set(json.loads(steps.filter("doc_id = '1'").first()["body"])) == {"_id", "2013", "2014"}
+
+
+# Made-up bodies that are no valid JSON object or that a rewrite would change.
+@pytest.mark.parametrize("body", [
+    '{"_id":"1"} junk', '{"_id":"1"}{"a":1}', "{'_id':'1'}", '{"_id":"1","x":NaN}', '{"_id":"1","x":1,"x":2}',
+    '{"_id":"1","2014":{"a":1,"a":2}}', '{"_id":"1","x":' + "9" * 45 + "}", '{"_id":"1","x":1e400}'])
+def test_doubtful_documents_stay_as_they_are(spark, made_tables, scratch, body):
+    folder = _two_detectors(made_tables, [("1", body)])
+    left = {r["doc_id"]: r["body"] for r in sync.sync_documents(spark, folder, store_root=scratch + "/store").collect()}
+    assert left["1"] == body and "2" in left
