@@ -12,7 +12,7 @@ from itertools import chain, repeat
 
 import numpy as np
 
-UNITS_KEPT = 800_000
+UNITS_KEPT = 250_000
 SLICE_CHARS = 1 << 20
 
 
