@@ -56,7 +56,7 @@ def _encoder(definition: bytes) -> UnitTable:
         ids = [x.ids for x in tokenizer.encode_batch(units, add_special_tokens=False)]
         return np.concatenate([np.array(x, np.int32) for x in ids]), np.array([len(x) for x in ids])
 
-    return UnitTable(split, encode_units)
+    return UnitTable(split, encode_units, limit=800_000)  # the library takes long for each new unit
 
 
 def write_token_files(documents: DataFrame, definition: bytes, path: str, end_id: int = END_ID) -> None:
