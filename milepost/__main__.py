@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from milepost.plans import documents, history, quality, roster, store_reports, sync
+from milepost.plans import documents, history, history_table, quality, roster, store_reports, sync
 from milepost.session import local_session
 from milepost.streaming import district, history as streaming_history, roster as streaming_roster
 from milepost.streaming import sync as streaming_sync
@@ -20,6 +20,7 @@ JOBS = {
     "yearly_history": history.yearly_history,
     "yearly_history_since": history.yearly_history_since,
     "yearly_history_in_years": history.yearly_history_in_years,
+    "history_table_refresh": history_table.history_table_refresh,
     "detector_history": history.detector_history,
     "complete_history": history.complete_history,
     "history_year_summary": history.history_year_summary,
@@ -28,6 +29,7 @@ JOBS = {
     "count_records": documents.count_records,
     "sync_documents": sync.sync_documents,
     "sync_recent_years": sync.sync_recent_years,
+    "sync_listed_years": sync.sync_listed_years,
     "sync_one_detector": sync.sync_one_detector,
     "sync_dry_run": sync.sync_dry_run,
     "deliver_batches": sync.deliver_batches,
@@ -35,6 +37,8 @@ JOBS = {
     "store_year_coverage": sync.store_year_coverage,
     "read_documents": store_reports.read_documents,
     "scan_document_range": store_reports.scan_document_range,
+    "store_conflicts": store_reports.store_conflicts,
+    "stored_history": store_reports.stored_history,
     "store_field_types": store_reports.store_field_types,
     "active_roster": roster.active_roster,
     "active_roster_legacy": roster.active_roster_legacy,

@@ -125,6 +125,32 @@ def document_body(doc_id: Column, years: Column) -> Column:
     return F.to_json(top)
 
 
+# A JSON text's parts: strings, numbers, and everything between them.
+_JSON_PARTS = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+'
+
+
+def _plain_number(text: Column) -> Column:
+    """One spelling for each number: its significant digits and the place of the decimal point."""
+    mantissa = F.regexp_replace(text, "^-|[eE].*$", "")
+    exponent = F.coalesce(F.regexp_extract(text, "[eE]([+-]?[0-9]+)", 1).try_cast("int"), F.lit(0))
+    digits = F.replace(mantissa, F.lit("."), F.lit(""))
+    significant = F.ltrim(digits, F.lit("0"))
+    point = (F.length(F.substring_index(mantissa, ".", 1)) - F.length(digits) + F.length(significant) + exponent)
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    return (F.when(significant == "", F.lit("0"))
+            .otherwise(F.concat(sign, F.rtrim(significant, F.lit("0")), F.lit("e"), point.cast("string"))))
+
+
+def plain_json(value: Column) -> Column:
+    """Text that two variants share exactly when they are the same JSON value.
+
+    Key order, spacing, escapes and the spelling of numbers do not matter.
+    """
+    # Objects inside a variant keep their keys sorted.
+    parts = F.regexp_extract_all(F.coalesce(F.to_json(value), F.lit("null")), F.lit(_JSON_PARTS), F.lit(0))
+    return F.array_join(F.transform(parts, lambda p: F.when(p.rlike("^-?[0-9]"), _plain_number(p)).otherwise(p)), "")
+
+
 # A history record list read back from JSON with every number as a double, so
 # that values compare regardless of how a number was spelled.
 RECORD_LIST_AS_NUMBERS = (

@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.columns import json_type
+from milepost.functions.columns import json_type, plain_json
 from milepost.session import work_dir
 from milepost.sources.store import (
     classify_documents,
     document_range,
     is_year_key,
+    parse_document,
+    rows_with_copies,
     valid_documents,
     year_object,
 )
-from milepost.sources.tables import read_store
+from milepost.sources.tables import read_store, read_table
 
 # Default id range of a range scan: the seven-digit ids starting with 10.
 DEFAULT_RANGE = ("1000000", "1099999")
@@ -97,6 +99,49 @@ def store_field_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return field_types(read_store(spark, tables_dir))
 
 
+def conflicting_rows(stored: DataFrame) -> DataFrame:
+    """Distinct rows ``(doc_id, body)`` of ids that have several, as ``doc_id``, ``rev`` and ``years`` by JSON value.
+
+    ``years`` is null where the body is not a JSON object.
+    """
+    doc = parse_document(F.col("body"))
+    years = F.map_entries(F.map_filter("doc", lambda key, _: is_year_key(key)))
+    return (rows_with_copies(stored).filter(F.col("copies") > 1).select("doc_id", doc.alias("doc"))
+            .select("doc_id", F.try_variant_get(F.col("doc")["_rev"], "$", "string").alias("rev"),
+                    F.transform(years, lambda y: F.struct(y["key"].alias("year"),
+                                                          F.sha2(plain_json(y["value"]), 256).alias("value")))
+                    .alias("years")))
+
+
+def disputed_years(rows: DataFrame) -> DataFrame:
+    """``(doc_id, disputed)``: years that some of an id's bodies lack or hold with another value.
+
+    Every body adds an entry with an empty year, so their number comes from the same aggregation.
+    """
+    body = F.array(F.struct(F.lit("").alias("year"), F.lit("").alias("value")))
+    held = (rows.filter("years is not null").select("doc_id", F.explode(F.concat(body, "years")).alias("held"))
+            .groupBy("doc_id", "held.year")
+            .agg(F.count(F.lit(1)).alias("n"), (F.min("held.value") != F.max("held.value")).alias("differ")))
+    by_id = held.groupBy("doc_id").agg(F.max(F.when(F.col("year") == "", F.col("n"))).alias("bodies"),
+                                       F.array_sort(F.collect_list(F.struct("year", "n", "differ"))).alias("held"))
+    disputed = F.filter("held", lambda y: y["differ"] | (y["n"] < F.col("bodies")))
+    return by_id.select("doc_id", F.transform(disputed, lambda y: y["year"]).alias("disputed"))
+
+
+def store_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored row of the ids that have several, with its revision and the years they disagree on.
+
+    Rows come from the exported store and from its other current revisions.
+    They are parsed once and written to the shared work area, without bodies.
+    """
+    both = read_store(spark, tables_dir).unionByName(read_table(spark, tables_dir, "tracking_conflicts"))
+    path = work_dir(spark, "store_conflicts")
+    conflicting_rows(both).write.mode("errorifexists").parquet(path)
+    rows = spark.read.parquet(path)
+    return (rows.join(disputed_years(rows), "doc_id", "left")
+            .select("doc_id", "rev", F.coalesce("disputed", F.array().cast("array<string>")).alias("years")))
+
+
 # Relational form of the default range scan, for DuckDB over the store table.
 SCAN_DOCUMENT_RANGE_SQL = f"""
 SELECT DISTINCT doc_id, body FROM tracking_docs

@@ -75,6 +75,7 @@ SCHEMAS = {
     "vds_freeway": VDS_FREEWAY,
     "geom_points_4326": GEOM_POINTS_4326,
     "tracking_docs": TRACKING_DOCS,
+    "tracking_conflicts": TRACKING_DOCS,
 }
 
 # Key columns of each table, used by the landing profile.
