@@ -1,8 +1,7 @@
 """Each district's newest snapshot date, kept current while snapshot rows arrive.
 
-Every micro-batch logs the newest date per district among its changed rows;
-the current value is the maximum over the log, so a late row with an old
-date never lowers a district's date.
+The stream is joined to the detectors' districts, and its state is one date per
+district: the newest so far.  A late row with an old date never lowers it.
 """
 
 from __future__ import annotations
@@ -18,7 +17,8 @@ from milepost.streaming.snapshots import (
     BATCH,
     DEFAULT_COMPACT_EVERY,
     read_log,
-    run_counts_stream,
+    run_stream,
+    snapshot_stream,
     table_stream_path,
     write_batch,
 )
@@ -42,12 +42,10 @@ def streaming_district_latest(spark: SparkSession, tables_dir: str, state_root:
     districts = read_table(spark, tables_dir, "vds_district").select(
         F.col("vds_id").alias("id"), F.col("district_id").alias("district"))
     root = state_root or work_dir(spark, "streaming_district_latest")
-
-    def handler(changed: DataFrame, batch_id: int) -> None:
-        newest = changed.join(districts, "id").groupBy("district").agg(F.max("version").alias("version"))
-        write_batch(newest, os.path.join(root, "district_latest"), batch_id)
-
-    run_counts_stream(spark, source or table_stream_path(tables_dir), root, handler, max_files_per_trigger,
-                      compactions=[(os.path.join(root, "district_latest"), newest_dates, LOG_SCHEMA)],
-                      compact_every=compact_every)
+    log_root = os.path.join(root, "district_latest")
+    snapshots = snapshot_stream(spark, source or table_stream_path(tables_dir), max_files_per_trigger)
+    newest = (snapshots.select("id", "version").join(districts, "id")
+              .groupBy("district").agg(F.max("version").alias("version")))
+    run_stream(newest, root, lambda changed, batch_id: write_batch(changed, log_root, batch_id),
+               [(log_root, newest_dates, LOG_SCHEMA)], compact_every)
     return current_district_latest(spark, root)

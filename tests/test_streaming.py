@@ -64,6 +64,12 @@ def test_streaming_district_latest_equals_batch(spark, odd_dir, landing, scratch
     assert rows_of(got) == rows_of(roster.district_latest(spark, odd_dir))
 
 
+def test_district_state_holds_one_row_per_district(spark, odd_dir, scratch):
+    rows = district.streaming_district_latest(spark, odd_dir, state_root=scratch).count()
+    state = spark.read.format("statestore").load(scratch + "/checkpoint")
+    assert 0 < state.count() == rows
+
+
 def test_streaming_roster_equals_batch(spark, odd_dir, landing, scratch):
     got = _run_in_steps(lambda **kw: streaming_roster.streaming_active_roster(spark, odd_dir, **kw),
                         landing, state_root=scratch + "/r")
