@@ -9,7 +9,7 @@ prefix it has in common with the word before and only computes the rest.
 from __future__ import annotations
 
 from functools import lru_cache
-from os.path import commonprefix
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,55 +24,61 @@ MODEL = "piece_bpe_32k.model"
 UNKNOWN_PENALTY = 10.0  # how far below the lowest score a character outside the vocabulary lies
 
 
-class _Node:
-    """A place in the trie of pieces: what may follow, and the piece that ends here."""
-
-    __slots__ = ("next", "score", "id")
-
-    def __init__(self):
-        self.next: dict[str, _Node] = {}
-        self.score, self.id = None, None
-
-
 class PieceSearch:
+    """The pieces as a trie: ``character -> [what may follow, score, id]``, without an id where no piece ends."""
+
     def __init__(self, pieces: Pieces):
-        self._pieces, self._root = pieces, _Node()
+        self._byte_ids, self._root = pieces.byte_ids, {}
         for text, id_ in pieces.ids.items():
-            node = self._root
+            following = self._root
             for character in text:
-                node = node.next.setdefault(character, _Node())
-            node.score, node.id = pieces.scores[text], id_
+                node = following.setdefault(character, [{}, -np.inf, None])
+                following = node[0]
+            node[1:] = pieces.scores[text], id_
         self._unknown = min(pieces.scores.values()) - UNKNOWN_PENALTY
 
     def segment(self, words: list[str]) -> list[list[int]]:
         """Token ids of each distinct word; of equal segmentations the one with the longest last piece."""
         found: dict[str, list[int]] = {}
-        # After each character: best score, where the last piece begins, its id, and pieces still open.
-        best, begin, last, still_open, before = [0.0], [0], [-1], [[]], ""
+        root, nowhere = self._root, ({}, -np.inf, None)
+        # After each character: best score, where the last piece begins, its id, and pieces that may go on.
+        reached, before = [(0.0, 0, None, ())], ""
         for word in sorted(words):
-            shared = len(commonprefix((before, word)))
-            del best[shared + 1:], begin[shared + 1:], last[shared + 1:], still_open[shared + 1:]
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
+            del reached[shared + 1:]
+            score, _, _, still_open = reached[shared]
             for at in range(shared, len(word)):
-                character, onward = word[at], []
-                top, start, id_ = -np.inf, at, -1
-                for since, node in (*still_open[at], (at, self._root)):
-                    node = node.next.get(character)
-                    if node is None:
-                        continue
-                    onward.append((since, node))
-                    if node.id is not None and best[since] + node.score > top:
-                        top, start, id_ = best[since] + node.score, since, node.id
-                if character not in self._pieces.ids and best[at] + self._unknown > top:
-                    top, start, id_ = best[at] + self._unknown, at, -1
-                best.append(top)
-                begin.append(start)
-                last.append(id_)
-                still_open.append(onward)
+                character, onward, top = word[at], [], -np.inf
+                for since, base, following in still_open:
+                    if character in following:
+                        following, gain, id_ = following[character]
+                        if base + gain > top:
+                            top, begin, last = base + gain, since, id_
+                        if following:
+                            onward.append((since, base, following))
+                following, gain, id_ = root.get(character, nowhere)
+                if id_ is None:
+                    gain = self._unknown
+                if score + gain > top:
+                    top, begin, last = score + gain, at, id_
+                if following:
+                    onward.append((at, score, following))
+                reached.append((top, begin, last, onward))
+                score, still_open = top, onward
             ids, at = [], len(word)
             while at:
-                ids += [last[at]] if last[at] >= 0 else [self._pieces.byte_ids[b] for b in reversed(word[at - 1].encode())]
-                at = begin[at]
-            found[word] = ids[::-1]
+                _, begin, last, _ = reached[at]
+                if last is None:
+                    ids += [self._byte_ids[byte] for byte in reversed(word[begin:at].encode())]
+                else:
+                    ids.append(last)
+                at = begin
+            ids.reverse()
+            found[word] = ids
             before = word
         return [found[word] for word in words]
 
@@ -83,7 +89,7 @@ def _encoder(model: bytes) -> UnitTable:
 
     def encode_units(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = search.segment([unit.replace(" ", MARK) for unit in units])
-        return np.concatenate([np.array(x, np.int32) for x in ids]), np.array([len(x) for x in ids])
+        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
 
     return UnitTable(marked_units, encode_units)
 
