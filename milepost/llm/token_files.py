@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -53,8 +54,8 @@ def _encoder(definition: bytes) -> UnitTable:
         return [text] if any(s in text for s in special) else _UNITS.findall(text)
 
     def encode_units(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [x.ids for x in tokenizer.encode_batch(units, add_special_tokens=False)]
-        return np.concatenate([np.array(x, np.int32) for x in ids]), np.array([len(x) for x in ids])
+        ids = [x.ids for x in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
 
     return UnitTable(split, encode_units, limit=800_000)  # the library takes long for each new unit
 
