@@ -1,9 +1,11 @@
-"""Best segmentation into pieces by a Viterbi search shared between words.
-
-A word's best segmentation is the one with the highest sum of piece scores.
-The distinct words of a run of texts are sorted, which lines them up as a
-depth-first walk through their trie: each word keeps the forward scores of the
-prefix it has in common with the word before and only computes the rest.
+"""Encoding into the pieces of a byte-pair model by a search shared between words.
+
+The model joins neighbouring pieces by rank, the leftmost first, until no join is
+left.  Whether two pieces can stand side by side at the end depends on these two
+alone, and each prefix of a word has exactly one last piece that may follow the
+piece before it.  The distinct words of a run of texts are sorted, which lines them
+up as a depth-first walk through their trie: each word keeps the last pieces of the
+prefix it has in common with the word before and only finds the rest.
 """
 
 from __future__ import annotations
@@ -21,28 +23,70 @@ from milepost.llm.storage import read_columns
 from milepost.llm.unit_table import UnitTable
 
 MODEL = "piece_bpe_32k.model"
-UNKNOWN_PENALTY = 10.0  # how far below the lowest score a character outside the vocabulary lies
+PAIRS_KEPT = 1 << 19  # bounds a worker's memory
+_NEVER = 1 << 62  # above every rank
 
 
 class PieceSearch:
-    """The pieces as a trie: ``character -> [what may follow, score, id]``, without an id where no piece ends."""
+    """The pieces as a trie: ``character -> [what may follow, id]``, without an id where no piece ends."""
 
     def __init__(self, pieces: Pieces):
         self._byte_ids, self._root = pieces.byte_ids, {}
+        joined = sorted((text for text in pieces.ids if len(text) > 1), key=lambda text: (-pieces.scores[text], len(text)))
+        places = {score: place for place, score in enumerate(sorted({pieces.scores[text] for text in joined}, reverse=True))}
+        # When a piece is joined; characters are there from the start.
+        self._rank = dict.fromkeys(pieces.ids, -1) | {text: places[pieces.scores[text]] for text in joined}
+        self._halves: dict[str, tuple[str, str]] = {}
+        for text in joined:
+            for cut in range(1, len(text)):
+                left, right = text[:cut], text[cut:]
+                if self._made(left) and self._made(right) and self._stay_apart(left, right, self._rank[text]):
+                    self._halves[text] = left, right
+                    break
+        self._text, self._pairs = {id_: text for text, id_ in pieces.ids.items()}, {}
         for text, id_ in pieces.ids.items():
-            following = self._root
-            for character in text:
-                node = following.setdefault(character, [{}, -np.inf, None])
-                following = node[0]
-            node[1:] = pieces.scores[text], id_
-        self._unknown = min(pieces.scores.values()) - UNKNOWN_PENALTY
+            if self._made(text):
+                following = self._root
+                for character in text:
+                    node = following.setdefault(character, [{}, None])
+                    following = node[0]
+                node[1] = id_
+
+    def _made(self, text: str) -> bool:
+        """Whether joins lead to this piece."""
+        return text in self._halves or len(text) == 1 and text in self._rank
+
+    def _stay_apart(self, left: str, right: str, before: int = _NEVER) -> bool:
+        """Whether no join of a rank below ``before`` crosses the place where two pieces meet.
+
+        The joins that made the pieces are undone from the last to the first.
+        """
+        rank = self._rank
+        while rank.get(left + right, _NEVER) >= before:
+            if rank[left] > rank[right]:
+                before, left = rank[left], self._halves[left][1]
+            elif rank[right] >= 0:  # of equal ranks the join further left comes first
+                before, right = rank[right] + 1, self._halves[right][0]
+            else:
+                return True
+        return False
+
+    def _may_follow(self, last: int | None, id_: int) -> bool:
+        if last is None:
+            return True
+        found = self._pairs.get((last, id_))
+        if found is None:
+            if len(self._pairs) >= PAIRS_KEPT:
+                self._pairs.clear()
+            found = self._pairs[last, id_] = self._stay_apart(self._text[last], self._text[id_])
+        return found
 
     def segment(self, words: list[str]) -> list[list[int]]:
-        """Token ids of each distinct word; of equal segmentations the one with the longest last piece."""
+        """Token ids of each distinct word."""
         found: dict[str, list[int]] = {}
-        root, nowhere = self._root, ({}, -np.inf, None)
-        # After each character: best score, where the last piece begins, its id, and pieces that may go on.
-        reached, before = [(0.0, 0, None, ())], ""
+        root, may_follow = self._root, self._may_follow
+        # After each character: where the last piece begins, its id, and pieces that may go on.
+        reached, before = [(0, None, ())], ""
         for word in sorted(words):
             shared = 0
             for a, b in zip(before, word):
@@ -50,28 +94,21 @@ class PieceSearch:
                     break
                 shared += 1
             del reached[shared + 1:]
-            score, _, _, still_open = reached[shared]
+            _, last, still_open = reached[shared]
             for at in range(shared, len(word)):
-                character, onward, top = word[at], [], -np.inf
-                for since, base, following in still_open:
+                character, onward, begin, own = word[at], [], at, None
+                for since, previous, following in (*still_open, (at, last, root)):
                     if character in following:
-                        following, gain, id_ = following[character]
-                        if base + gain > top:
-                            top, begin, last = base + gain, since, id_
+                        following, id_ = following[character]
+                        if own is None and id_ is not None and may_follow(previous, id_):
+                            begin, own = since, id_
                         if following:
-                            onward.append((since, base, following))
-                following, gain, id_ = root.get(character, nowhere)
-                if id_ is None:
-                    gain = self._unknown
-                if score + gain > top:
-                    top, begin, last = score + gain, at, id_
-                if following:
-                    onward.append((at, score, following))
-                reached.append((top, begin, last, onward))
-                score, still_open = top, onward
+                            onward.append((since, previous, following))
+                reached.append((begin, own, onward))
+                last, still_open = own, onward
             ids, at = [], len(word)
             while at:
-                _, begin, last, _ = reached[at]
+                begin, last, _ = reached[at]
                 if last is None:
                     ids += [self._byte_ids[byte] for byte in reversed(word[begin:at].encode())]
                 else:
