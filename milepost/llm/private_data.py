@@ -3,9 +3,9 @@
 The patterns find e-mail addresses, IP addresses, card numbers and international
 phone numbers in their standard spelling.  A bidirectional LSTM over characters
 with a CRF on top adds others, such as phone numbers without a country code, and numbers that run into one another.  It
-reads overlapping windows around every digit and ``@``, without which nothing of
-these kinds exists, and each character takes the label of the window in which it
-lies most central.  A span that it adds must pass its kind's own rule and not
+reads overlapping windows around every digit, ``@``, ``(at)`` and ``[at]``, as each of
+these kinds holds one of them, and each character takes the label of the window in
+which it lies most central.  A span that it adds must pass its kind's own rule and not
 touch one that a pattern found.
 
 The tagger is trained once per process, in a few seconds, on lines that this module
@@ -42,6 +42,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
+_WRITTEN_AT = re.compile(r"[(\[]at[)\]]")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -225,6 +226,9 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
         codes = np.pad(codes, (CELL, (cells + 1) * CELL - len(codes)), constant_values=ord(" "))
         padded.append(np.zeros(len(codes), np.int8))
         trigger = ((codes >= ord("0")) & (codes <= ord("9"))) | (codes == ord("@"))
+        for match in _WRITTEN_AT.finditer(text):
+            trigger[CELL + match.start()] = True
+            codes[CELL + match.start()], codes[CELL + match.end() - 1] = ord("("), ord(")")  # the spelling it was trained on
         for cell in np.flatnonzero(trigger.reshape(-1, CELL).any(axis=1)) - 1:
             windows.append(codes[cell * CELL:(cell + 3) * CELL])
             place.append((number, cell * CELL))

@@ -42,6 +42,15 @@ def test_private_data_patterns_and_additions():
     assert base == [] and added == [("phone", 12, 26)]
 
 
+def test_written_out_addresses_in_texts_without_digits():
+    # Made-up addresses.
+    addresses = ["ann (at) example.org", "ann [at] example.org", "ann(at)example.org", "ann[at]example.org"]
+    texts = [f"{'so we walk on ' * 9}and write to {address} about the garden {'and so on ' * 9}" for address in addresses]
+    found = private_data.find_spans(texts, private_data.trained_tagger())
+    assert [[(kind, text[a:b]) for kind, a, b in added] for text, (_, added) in zip(texts, found)] == [
+        [("email", address)] for address in addresses]
+
+
 def test_tagger_on_unseen_lines():
     rng = np.random.default_rng(99)
     lines = [private_data._training_line(rng) for _ in range(300)]
