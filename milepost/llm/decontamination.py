@@ -1,13 +1,11 @@
-"""Find benchmark items inside documents with SimHash fingerprints of item-sized windows.
+"""Find benchmark items inside documents by the shingles of item-sized windows.
 
 1. Where a document has a five-word shingle of some item, the window that an
    occurrence of the item would fill there is laid out.  A window without such a
-   shingle has similarity 0 to every item and needs no fingerprint.
-2. A window's 64-bit SimHash is compared with those of the items of its length.
-   Fingerprints within ``RADIUS`` bits agree in at least one of ``RADIUS + 1``
-   blocks of bits, so a join on blocks finds all of them.
-3. Candidates are decided by the exact similarity of their shingles, each with
-   its number of occurrences as weight: shared weight over total weight.
+   shingle has similarity 0 to every item.
+2. Each window is compared with all items of its length that share a shingle with
+   it, by the exact similarity of their shingles, each with its number of
+   occurrences as weight: shared weight over total weight.
 
 Everything is built-in DataFrame functions.
 """
@@ -21,8 +19,6 @@ from milepost.llm.storage import read_columns, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
-RADIUS = 15
-FINGERPRINT_BITS = 64
 BROADCAST_SHINGLES = 1_000_000  # about 50 MB; a larger benchmark is joined by shuffling
 _SPACE = r"[\x20\x09-\x0D]+"
 
@@ -33,31 +29,6 @@ def text_words(text: Column) -> Column:
     return F.split(F.when(trimmed != "", trimmed), _SPACE)
 
 
-def simhash(words: Column) -> Column:
-    """64-bit SimHash of an array of words: bit by bit the majority of their hashes.
-
-    Two bits are counted at a time, in the halves of one long.
-    """
-    hashes, half, total = F.transform(words, lambda w: F.xxhash64(w)), FINGERPRINT_BITS // 2, F.size(words)
-    pair = F.lit(1 | 1 << half)
-    result = F.lit(0).cast("long")
-    for bit in range(half):
-        bits = F.transform(hashes, lambda h: F.shiftrightunsigned(h, bit).bitwiseAND(pair))
-        counts = F.aggregate(bits, F.lit(0).cast("long"), lambda n, x: n + x)
-        for count, place in ((counts.bitwiseAND(F.lit((1 << half) - 1)), bit), (F.shiftrightunsigned(counts, half), bit + half)):
-            mask = 1 << place if place < 63 else -(1 << 63)
-            result = result.bitwiseOR(F.when(2 * count > total, F.lit(mask)).otherwise(F.lit(0)).cast("long"))
-    return result
-
-
-def _blocks(fingerprint: Column) -> Column:
-    """The fingerprint cut into ``RADIUS + 1`` blocks, each with its number."""
-    bounds = [FINGERPRINT_BITS * k // (RADIUS + 1) for k in range(RADIUS + 2)]
-    return F.array(*(F.struct(F.lit(k).alias("number"), F.shiftrightunsigned(fingerprint, a)
-                              .bitwiseAND(F.lit((1 << (b - a)) - 1)).alias("bits"))
-                     for k, (a, b) in enumerate(zip(bounds, bounds[1:]))))
-
-
 def _shingles(table: DataFrame, size: int, *keep: str) -> DataFrame:
     """One row for each run of ``size`` words: its position ``at`` and hash ``shingle``."""
     places = F.when(F.size("words") >= size, F.sequence(F.lit(0), F.size("words") - size))
@@ -93,32 +64,25 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     on either side match nothing; items with equal texts are all reported.
     """
     items = stored(benchmark.select("item_id", text_words(F.col("text")).alias("words")).filter("words is not null")
-                   .distinct().withColumn("length", F.size("words"))
-                   .withColumn("fingerprint", simhash(F.col("words"))), "items")
+                   .distinct().withColumn("length", F.size("words")), "items")
     documents = documents.select(F.col("doc_id").cast("long"), text_words(F.col("text")).alias("words"))
     windows = _windows(documents, items)
     if windows is None:
         return documents.join(items, F.lit(False)).select(
             "doc_id", "item_id", F.lit(0.0).alias("similarity"), F.lit(0).alias("start"))
     windows = stored(windows.withColumn("words", F.split("window", " ")).drop("window")
-                     .withColumn("fingerprint", simhash(F.col("words")))
                      .withColumn("window_id", F.monotonically_increasing_id()), "windows")
-    own = windows.select("window_id", "length", "fingerprint", F.explode(_blocks(F.col("fingerprint"))).alias("block"))
-    theirs = items.select("item_id", "length", F.col("fingerprint").alias("item_fingerprint"),
-                          F.explode(_blocks(F.col("fingerprint"))).alias("block"))
-    near = (own.join(theirs, ["length", "block"])
-            .filter(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS)
-            .select("window_id", "item_id").distinct())
 
     def weights(table: DataFrame, key: str, name: str) -> DataFrame:
         size = F.least(F.size("words"), F.lit(SHINGLE_WORDS))
         runs = F.transform(F.sequence(F.lit(1), F.size("words") - size + 1),
                            lambda at: F.xxhash64(F.array_join(F.slice("words", at, size), " ")))
-        return table.select(key, F.explode(runs).alias("shingle")).groupBy(key, "shingle").agg(
+        return table.select(key, "length", F.explode(runs).alias("shingle")).groupBy(key, "length", "shingle").agg(
             F.count(F.lit(1)).alias(name))
 
-    pairs = near.join(weights(windows, "window_id", "here"), "window_id").join(
-        weights(items, "item_id", "there"), ["item_id", "shingle"])
+    theirs = weights(items, "item_id", "there")
+    theirs = F.broadcast(theirs) if items.agg(F.sum("length")).first()[0] <= BROADCAST_SHINGLES else theirs
+    pairs = weights(windows, "window_id", "here").join(theirs, ["length", "shingle"])
     shared = pairs.groupBy("window_id", "item_id").agg(F.sum(F.least("here", "there")).alias("shared"))
     count = lambda n: F.col(n) - F.least(F.col(n), F.lit(SHINGLE_WORDS)) + 1
     best = F.struct("similarity", (-F.col("start")).alias("back"))

@@ -45,6 +45,21 @@ def test_items_are_found_and_clean_documents_left_alone(spark, documents):
     assert find_benchmark_items(documents(rows), benchmark.limit(0)).count() == 0
 
 
+def test_every_item_with_a_changed_end_is_found(spark, documents):
+    rng = random.Random(21)
+    words = lambda n: ["".join(rng.choices("abcdefghijk", k=6)) for _ in range(n)]
+    items = {i: words(rng.randint(15, 59)) for i in range(600)}
+    rows = []
+    for i, item in items.items():
+        shingles = len(item) - 4
+        changed = shingles // 7  # the most that leaves a similarity of 0.75
+        assert (shingles - changed) / (shingles + changed) >= 0.75
+        rows.append((i, " ".join(words(20) + item[:len(item) - changed] + words(changed + 20))))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    found = find_benchmark_items(documents(rows), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in items}
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     folder = f"{data_root}/odd"
     assert corpus_pipeline.run(spark, folder).filter("restored").count() > 0
