@@ -37,6 +37,7 @@ _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i im
                     "samp small span strong sub sup time tt u var wbr".split())
 _SILENT = frozenset("script style noscript template head title iframe object svg math canvas select textarea".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 _CLOSED_BY_BLOCK = frozenset("p b i em strong span a font u small".split())
 
 
@@ -69,7 +70,14 @@ class _Reader(HTMLParser):
             self.blocks.append(Block(path, text, self._run.link_chars))
         self._run = _Run()
 
+    def _end_head(self) -> None:
+        """End an open head at what cannot stand in it, as its end tag may be left out."""
+        if self._silent == 1 and any(name == "head" for name, _ in self._open):
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag, attrs):
+        if tag not in _IN_HEAD:
+            self._end_head()
         if tag == "br":
             self._run.parts.append(" ")
         if tag not in _INLINE:
@@ -94,6 +102,8 @@ class _Reader(HTMLParser):
                     break
 
     def handle_data(self, data):
+        if self._silent and self._open[-1][0] == "head" and data.strip():
+            self._end_head()
         if not self._silent:
             self._run.parts.append(data)
             if any(tag == "a" for tag, _ in self._open[-4:]):

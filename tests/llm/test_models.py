@@ -77,6 +77,17 @@ def test_main_text_of_unseen_pages(spark):
     assert got == {1: ("A & B\nFirst part of it.\nSecond part is here.", 44), 2: ("", 0), 3: ("", 0)}
 
 
+def test_head_without_end_tag():
+    texts = lambda html: [block.text for block in main_text.read_blocks(html)]
+    start = "<html><head><meta charset=utf-8><title>T</title><style>p {}</style><script>x()</script>\n"
+    for end in ("", "</head>"):
+        assert texts(f"{start}{end}<body><article><p>One<p>Two</article></body></html>") == ["One", "Two"]
+        assert texts(f"{start}{end}<p>One<title>no</title><p>Two") == ["One", "Two"]
+        assert texts(f"{start}{end}One<p>Two") == ["One", "Two"]
+    article = "<body><article><h1>A title</h1><p>First part of it.<p>Second part is here.</article></body></html>"
+    assert main_text.extract([start + article], main_text.trained_labeller()) == ["A title\nFirst part of it.\nSecond part is here."]
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(3000, 16))
