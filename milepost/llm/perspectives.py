@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.llm.storage import read_columns
+from milepost.llm.storage import read_columns, stored
+from milepost.operators.batches import number_rows
 
 CONTEXT_ROLES = ("system",)
 NO_NAME = "unknown"
@@ -18,18 +19,43 @@ TURNS_A_PART = 64
 _OPEN, _CLOSE, _END = "<|", "|>", "<|end|>\n"
 
 
+def _with_sections(turns: DataFrame) -> DataFrame:
+    """Add ``section``, which cuts each ``(conv_id, part)`` into runs of ``TURNS_A_PART`` rows.
+
+    Only parts with more rows than that are sorted, all together and by ranges, so
+    that no task needs a whole part.
+    """
+    def of_part(table: DataFrame, *columns) -> DataFrame:
+        return table.select(F.col("conv_id").alias("of_conv"), F.col("part").alias("of_part"), *columns)
+
+    same = F.col("conv_id").eqNullSafe(F.col("of_conv")) & F.col("part").eqNullSafe(F.col("of_part"))
+    large = stored(of_part(turns.groupBy("conv_id", "part").count().filter(F.col("count") > TURNS_A_PART)), "large_parts")
+    if large.isEmpty():
+        return turns.withColumn("section", F.lit(0).cast("long"))
+    # The last field lets equal rows go to different ranges.
+    place = F.struct("conv_id", "part", "turn", "name", "said", F.monotonically_increasing_id().alias("row"))
+    numbered = number_rows(turns.sparkSession, turns.join(large, same, "left_semi").select(place.alias("place")), "place")
+    numbered = numbered.select("place.*", "number")
+    first = stored(of_part(numbered.groupBy("conv_id", "part").agg(F.min("number").alias("first")), "first"), "first_rows")
+    cut = numbered.join(first, same).select(
+        *turns.columns, F.floor((F.col("number") - F.col("first")) / TURNS_A_PART).cast("long").alias("section"))
+    return turns.join(large, same, "left_anti").withColumn("section", F.lit(0).cast("long")).unionByName(cut)
+
+
 def render_perspectives(turns: DataFrame) -> DataFrame:
     """One row for each participant and part of each dialogue in ``turns (conv_id, turn, role, text)``.
 
-    Columns: ``conv_id``, ``speaker``, ``part``, ``n_turns``, ``text`` and ``mask``,
-    the ``(start, end)`` character spans of ``text``, end exclusive, that the speaker
-    said, each with its end marker.
+    Columns: ``conv_id``, ``speaker``, ``part``, ``section``, ``n_turns``, ``text`` and
+    ``mask``, the ``(start, end)`` character spans of ``text``, end exclusive, that the
+    speaker said, each with its end marker.
 
     * Turns in ``CONTEXT_ROLES`` are shown to everyone and are nobody's perspective;
       a dialogue with no other turn gives no row.
     * A part holds the turns numbered from ``TURNS_A_PART * part`` on, so a dialogue
       of any length is rendered in pieces of bounded size.  Turns without a number
       form a last part, whose number is null.
+    * A part with more than ``TURNS_A_PART`` rows, as numbers are missing or repeated,
+      has several sections, numbered from 0; each is a row of its own.
     * Turns with equal numbers are ordered by role and text; repeated rows stay.
     * A null role is the participant ``unknown``; a null text counts as empty; rows
       without a conv_id form one dialogue.
@@ -39,7 +65,7 @@ def render_perspectives(turns: DataFrame) -> DataFrame:
         "conv_id", "turn", F.floor(F.col("turn") / TURNS_A_PART).cast("long").alias("part"),
         F.coalesce(F.replace(F.col("role"), F.lit(_OPEN), F.lit("< |")), F.lit(NO_NAME)).alias("name"),
         F.coalesce(F.replace(F.col("text"), F.lit(_OPEN), F.lit("< |")), F.lit("")).alias("said"))
-    parts = turns.groupBy("conv_id", "part").agg(
+    parts = _with_sections(turns).groupBy("conv_id", "part", "section").agg(
         F.sort_array(F.collect_list(F.struct("turn", "name", "said"))).alias("turns"))
     speakers = (turns.filter(~F.col("name").isin(*CONTEXT_ROLES))
                 .select(F.col("conv_id").alias("dialogue"), F.col("name").alias("speaker")).distinct())
@@ -58,7 +84,7 @@ def render_perspectives(turns: DataFrame) -> DataFrame:
     spans = F.transform("pieces", lambda p, i: F.struct(
         (upto(i) + F.length(p["head"])).alias("start"), upto(i + 1).alias("end"), p["own"].alias("own")))
     return views.select(
-        "conv_id", "speaker", "part", F.size("turns").alias("n_turns"),
+        "conv_id", "speaker", "part", "section", F.size("turns").alias("n_turns"),
         F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"])), "").alias("text"),
         F.transform(F.filter(spans, lambda s: s["own"]),
                     lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias("mask"))

@@ -26,6 +26,19 @@ def test_each_participant_gets_a_view(spark):
     assert views["unknown", 0]["mask"] == []
 
 
+def test_large_parts_are_cut_in_order(spark):
+    # Made-up dialogues: turns without a number, equal rows without a conv_id, and a short one.
+    turns = spark.createDataFrame(
+        [(1, None, "ann", f"{i:03}") for i in range(200)] + [(None, 5, "ben", "same")] * 130 + [(2, 0, "ann", "Hi")],
+        "conv_id long, turn long, role string, text string")
+    rows = sorted(render_perspectives(turns).collect(), key=lambda r: (r["conv_id"] or 0, r["section"]))
+    assert [(r["conv_id"], r["part"], r["section"], r["n_turns"]) for r in rows] == [
+        (None, 0, 0, 64), (None, 0, 1, 64), (None, 0, 2, 2),
+        (1, None, 0, 64), (1, None, 1, 64), (1, None, 2, 64), (1, None, 3, 8), (2, 0, 0, 1)]
+    assert "".join(r["text"] for r in rows if r["conv_id"] == 1) == "".join(
+        f"<|assistant|>\n{i:03}<|end|>\n" for i in range(200))
+
+
 def test_items_are_found_and_clean_documents_left_alone(spark, documents):
     rng = random.Random(8)
     words = lambda n: ["".join(rng.choices("abcdefghijk", k=6)) for _ in range(n)]
