@@ -1,11 +1,13 @@
-"""Find benchmark items inside documents by the shingles of item-sized windows.
+"""Find benchmark items inside documents with SimHash fingerprints of item-sized windows.
 
 1. Where a document has a five-word shingle of some item, the window that an
    occurrence of the item would fill there is laid out.  A window without such a
-   shingle has similarity 0 to every item.
-2. Each window is compared with all items of its length that share a shingle with
-   it, by the exact similarity of their shingles, each with its number of
-   occurrences as weight: shared weight over total weight.
+   shingle has similarity 0 to every item and needs no fingerprint.
+2. A window's 64-bit SimHash is compared with those of the items of its length.
+   Fingerprints within ``RADIUS`` bits agree in at least one of ``RADIUS + 1``
+   blocks of bits, so a join on blocks finds all of them.
+3. Candidates are decided by the exact similarity of their shingles, each with
+   its number of occurrences as weight: shared weight over total weight.
 
 Everything is built-in DataFrame functions.
 """
@@ -19,6 +21,8 @@ from milepost.llm.storage import read_columns, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
+FINGERPRINT_BITS = 64
+RADIUS = 20  # about one in 200 windows at the very threshold lies further from its item
 BROADCAST_SHINGLES = 1_000_000  # about 50 MB; a larger benchmark is joined by shuffling
 _SPACE = r"[\x20\x09-\x0D]+"
 
@@ -29,6 +33,31 @@ def text_words(text: Column) -> Column:
     return F.split(F.when(trimmed != "", trimmed), _SPACE)
 
 
+def simhash(words: Column) -> Column:
+    """64-bit SimHash of an array of words: bit by bit the majority of their hashes.
+
+    Two bits are counted at a time, in the halves of one long.
+    """
+    hashes, half, total = F.transform(words, lambda w: F.xxhash64(w)), FINGERPRINT_BITS // 2, F.size(words)
+    pair = F.lit(1 | 1 << half)
+    result = F.lit(0).cast("long")
+    for bit in range(half):
+        bits = F.transform(hashes, lambda h: F.shiftrightunsigned(h, bit).bitwiseAND(pair))
+        counts = F.aggregate(bits, F.lit(0).cast("long"), lambda n, x: n + x)
+        for count, place in ((counts.bitwiseAND(F.lit((1 << half) - 1)), bit), (F.shiftrightunsigned(counts, half), bit + half)):
+            mask = 1 << place if place < 63 else -(1 << 63)
+            result = result.bitwiseOR(F.when(2 * count > total, F.lit(mask)).otherwise(F.lit(0)).cast("long"))
+    return result
+
+
+def _blocks(fingerprint: Column) -> Column:
+    """The fingerprint cut into ``RADIUS + 1`` blocks, each with its number."""
+    bounds = [FINGERPRINT_BITS * k // (RADIUS + 1) for k in range(RADIUS + 2)]
+    return F.array(*(F.struct(F.lit(k).alias("number"), F.shiftrightunsigned(fingerprint, a)
+                              .bitwiseAND(F.lit((1 << (b - a)) - 1)).alias("bits"))
+                     for k, (a, b) in enumerate(zip(bounds, bounds[1:]))))
+
+
 def _shingles(table: DataFrame, size: int, *keep: str) -> DataFrame:
     """One row for each run of ``size`` words: its position ``at`` and hash ``shingle``."""
     places = F.when(F.size("words") >= size, F.sequence(F.lit(0), F.size("words") - size))
@@ -36,24 +65,54 @@ def _shingles(table: DataFrame, size: int, *keep: str) -> DataFrame:
             .select(*keep, "at", F.xxhash64(*(F.col("words")[F.col("at") + k] for k in range(size))).alias("shingle")))
 
 
-def _windows(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """Distinct ``(doc_id, start, length, window)`` where an item might lie."""
+def _windows(documents: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Distinct ``(doc_id, start, length, window)`` where an item might lie; None without items."""
     found = None
-    total = items.agg(F.sum("length")).first()[0] or 0
+    small = (items.agg(F.sum("length")).first()[0] or 0) <= BROADCAST_SHINGLES
     sizes = sorted(row[0] for row in items.select(F.least("length", F.lit(SHINGLE_WORDS))).distinct().collect())
     for size in sizes:  # one size, unless some items are shorter than a shingle
         wanted = items.filter(F.least("length", F.lit(SHINGLE_WORDS)) == size)
         wanted = _shingles(wanted, size, "length").select("shingle", "length", F.col("at").alias("offset")).distinct()
-        wanted = F.broadcast(wanted) if total <= BROADCAST_SHINGLES else wanted
+        begin = (F.col("at") - F.col("offset")).alias("begin")
+        if small:
+            places = _shingles(documents, size, "doc_id", "words").join(F.broadcast(wanted), "shingle")
+            places = places.select("doc_id", "words", "length", begin)
+        else:
+            # Shingles are shuffled with a hash of their text; only texts that share one are fetched.
+            hashed = documents.withColumn("text_hash", F.xxhash64("words"))
+            places = (_shingles(hashed, size, "text_hash").join(wanted, "shingle")
+                      .select("text_hash", "length", begin).distinct().join(hashed, "text_hash"))
         last = F.greatest(F.size("words") - F.col("length"), F.lit(0))
-        here = (_shingles(documents, size, "doc_id", "words").join(wanted, "shingle")
-                .withColumn("start", F.greatest(F.least(F.col("at") - F.col("offset"), last), F.lit(0)))
+        here = (places.withColumn("start", F.greatest(F.least("begin", last), F.lit(0)))
                 .select("doc_id", "start", "length",
                         F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ").alias("window")))
         found = here if found is None else found.union(here)
     return found.distinct() if found is not None else None
 
 
+def _near(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """``(window, item)``: items of a window's length whose fingerprint is within ``RADIUS`` bits of its own."""
+    def blocks(table: DataFrame, *keep) -> DataFrame:
+        return table.select(*keep, "length", F.explode(_blocks(F.col("fingerprint"))).alias("block"))
+
+    near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS
+    prints = windows.select("length", "fingerprint").distinct()  # many documents hold the same passage
+    pairs = (blocks(prints, "fingerprint")
+             .join(blocks(items.select("length", "fingerprint").distinct(), F.col("fingerprint").alias("item_fingerprint")),
+                   ["length", "block"]).filter(near).select("length", "fingerprint", "item_fingerprint").distinct())
+    theirs = items.select("item", "length", F.col("fingerprint").alias("item_fingerprint"))
+    return (windows.select("window", "length", "fingerprint").distinct().join(pairs, ["length", "fingerprint"])
+            .join(theirs, ["length", "item_fingerprint"]).select("window", "item"))
+
+
+def _weights(table: DataFrame, *key: str) -> DataFrame:
+    """Shingles of the rows of ``table``, each with its number of occurrences, as ``(*key, shingle, times)``."""
+    size = F.least(F.size("words"), F.lit(SHINGLE_WORDS))
+    runs = F.transform(F.sequence(F.lit(1), F.size("words") - size + 1),
+                       lambda at: F.xxhash64(F.array_join(F.slice("words", at, size), " ")))
+    return table.select(*key, F.explode(runs).alias("shingle")).groupBy(*key, "shingle").agg(F.count(F.lit(1)).alias("times"))
+
+
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Occurrences of ``benchmark (item_id, text)`` in ``documents (doc_id, text)``.
 
@@ -63,34 +122,30 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     case.  An item of fewer than five words is one shingle.  Null and empty texts
     on either side match nothing; items with equal texts are all reported.
     """
-    items = stored(benchmark.select("item_id", text_words(F.col("text")).alias("words")).filter("words is not null")
-                   .distinct().withColumn("length", F.size("words")), "items")
+    named = stored(benchmark.select("item_id", text_words(F.col("text")).alias("words")).filter("words is not null")
+                   .select("item_id", F.array_join("words", " ").alias("item")).distinct(), "items")
+    items = named.select("item").distinct().withColumn("words", F.split("item", " ")).withColumn("length", F.size("words"))
+    items = stored(items.withColumn("fingerprint", simhash(F.col("words"))), "item_texts")
     documents = documents.select(F.col("doc_id").cast("long"), text_words(F.col("text")).alias("words"))
     windows = _windows(documents, items)
     if windows is None:
-        return documents.join(items, F.lit(False)).select(
+        return documents.join(named, F.lit(False)).select(
             "doc_id", "item_id", F.lit(0.0).alias("similarity"), F.lit(0).alias("start"))
-    windows = stored(windows.withColumn("words", F.split("window", " ")).drop("window")
-                     .withColumn("window_id", F.monotonically_increasing_id()), "windows")
-
-    def weights(table: DataFrame, key: str, name: str) -> DataFrame:
-        size = F.least(F.size("words"), F.lit(SHINGLE_WORDS))
-        runs = F.transform(F.sequence(F.lit(1), F.size("words") - size + 1),
-                           lambda at: F.xxhash64(F.array_join(F.slice("words", at, size), " ")))
-        return table.select(key, "length", F.explode(runs).alias("shingle")).groupBy(key, "length", "shingle").agg(
-            F.count(F.lit(1)).alias(name))
-
-    theirs = weights(items, "item_id", "there")
-    theirs = F.broadcast(theirs) if items.agg(F.sum("length")).first()[0] <= BROADCAST_SHINGLES else theirs
-    pairs = weights(windows, "window_id", "here").join(theirs, ["length", "shingle"])
-    shared = pairs.groupBy("window_id", "item_id").agg(F.sum(F.least("here", "there")).alias("shared"))
+    windows = stored(windows, "places")
+    texts = windows.select("window", "length").distinct().withColumn("words", F.split("window", " "))
+    texts = stored(texts.withColumn("fingerprint", simhash(F.col("words"))), "windows")
+    near = stored(_near(texts, items), "near")
+
+    here = _weights(texts.join(near.select("window").distinct(), "window"), "window")
+    there = _weights(items, "item").withColumnRenamed("times", "there")
+    shared = (near.join(here, "window").join(there, ["item", "shingle"])
+              .groupBy("window", "item").agg(F.sum(F.least("times", "there")).alias("shared")))
     count = lambda n: F.col(n) - F.least(F.col(n), F.lit(SHINGLE_WORDS)) + 1
+    alike = (shared.join(texts.select("window", F.size("words").alias("own")), "window").join(items.select("item", "length"), "item")
+             .select("window", "item", (F.col("shared") / (count("own") + count("length") - F.col("shared"))).alias("similarity"))
+             .filter(F.col("similarity") >= SIMILARITY))
     best = F.struct("similarity", (-F.col("start")).alias("back"))
-    return (shared.join(windows.select("window_id", "doc_id", "start", F.size("words").alias("own")), "window_id")
-            .join(items.select("item_id", "length"), "item_id")
-            .withColumn("similarity", F.col("shared") / (count("own") + count("length") - F.col("shared")))
-            .filter(F.col("similarity") >= SIMILARITY)
-            .groupBy("doc_id", "item_id").agg(F.max(best).alias("best"))
+    return (windows.join(alike, "window").join(named, "item").groupBy("doc_id", "item_id").agg(F.max(best).alias("best"))
             .select("doc_id", "item_id", "best.similarity", (-F.col("best.back")).alias("start")))
 
 

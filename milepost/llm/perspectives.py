@@ -7,7 +7,7 @@ those the speaker said.  Everything is built-in DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.llm.storage import read_columns, stored
@@ -15,79 +15,80 @@ from milepost.operators.batches import number_rows
 
 CONTEXT_ROLES = ("system",)
 NO_NAME = "unknown"
-TURNS_A_PART = 64
+TURNS_A_PIECE = 4096
 _OPEN, _CLOSE, _END = "<|", "|>", "<|end|>\n"
+_ASSISTANT = f"{_OPEN}assistant{_CLOSE}\n"
 
 
-def _with_sections(turns: DataFrame) -> DataFrame:
-    """Add ``section``, which cuts each ``(conv_id, part)`` into runs of ``TURNS_A_PART`` rows.
+def _in_pieces(turns: DataFrame, size: int) -> DataFrame:
+    """Add ``piece``, which is 0 except in dialogues of more than ``size`` turns.
 
-    Only parts with more rows than that are sorted, all together and by ranges, so
-    that no task needs a whole part.
+    Those are sorted, all together and by ranges, so that no task needs a whole one, and
+    cut every ``size`` turns.  Each later piece begins with the context of the first.
     """
-    def of_part(table: DataFrame, *columns) -> DataFrame:
-        return table.select(F.col("conv_id").alias("of_conv"), F.col("part").alias("of_part"), *columns)
-
-    same = F.col("conv_id").eqNullSafe(F.col("of_conv")) & F.col("part").eqNullSafe(F.col("of_part"))
-    large = stored(of_part(turns.groupBy("conv_id", "part").count().filter(F.col("count") > TURNS_A_PART)), "large_parts")
-    if large.isEmpty():
-        return turns.withColumn("section", F.lit(0).cast("long"))
+    same = F.col("conv_id").eqNullSafe(F.col("of_conv"))
+    long = stored(turns.groupBy(F.col("conv_id").alias("of_conv")).count().filter(F.col("count") > size), "long_dialogues")
+    whole = turns.withColumn("piece", F.lit(0).cast("long")).withColumn("again", F.lit(False))
+    if long.isEmpty():
+        return whole
     # The last field lets equal rows go to different ranges.
-    place = F.struct("conv_id", "part", "turn", "name", "said", F.monotonically_increasing_id().alias("row"))
-    numbered = number_rows(turns.sparkSession, turns.join(large, same, "left_semi").select(place.alias("place")), "place")
+    place = F.struct("conv_id", "turn", "name", "said", F.monotonically_increasing_id().alias("row"))
+    numbered = number_rows(turns.sparkSession, turns.join(long, same, "left_semi").select(place.alias("place")), "place")
     numbered = numbered.select("place.*", "number")
-    first = stored(of_part(numbered.groupBy("conv_id", "part").agg(F.min("number").alias("first")), "first"), "first_rows")
-    cut = numbered.join(first, same).select(
-        *turns.columns, F.floor((F.col("number") - F.col("first")) / TURNS_A_PART).cast("long").alias("section"))
-    return turns.join(large, same, "left_anti").withColumn("section", F.lit(0).cast("long")).unionByName(cut)
+    first = stored(numbered.groupBy(F.col("conv_id").alias("of_conv")).agg(
+        F.min("number").alias("first"), F.max("number").alias("last")), "first_turns")
+    piece = lambda number: F.floor((F.col(number) - F.col("first")) / size).cast("long")
+    cut = numbered.join(first, same).select(*turns.columns, piece("number").alias("piece"), piece("last").alias("pieces"))
+    context = (cut.filter((F.col("piece") == 0) & F.col("name").isin(*CONTEXT_ROLES))
+               .withColumn("piece", F.explode(F.sequence(F.lit(1).cast("long"), "pieces"))).withColumn("again", F.lit(True)))
+    return (whole.join(long, same, "left_anti")
+            .unionByName(cut.withColumn("again", F.lit(False)).drop("pieces")).unionByName(context.drop("pieces")))
 
 
-def render_perspectives(turns: DataFrame) -> DataFrame:
-    """One row for each participant and part of each dialogue in ``turns (conv_id, turn, role, text)``.
+def render_perspectives(turns: DataFrame, piece_turns: int = TURNS_A_PIECE) -> DataFrame:
+    """One row for each participant of each dialogue in ``turns (conv_id, turn, role, text)``.
 
-    Columns: ``conv_id``, ``speaker``, ``part``, ``section``, ``n_turns``, ``text`` and
-    ``mask``, the ``(start, end)`` character spans of ``text``, end exclusive, that the
-    speaker said, each with its end marker.
+    Columns: ``conv_id``, ``speaker``, ``piece``, ``n_turns``, ``text`` and ``mask``, the
+    ``(start, end)`` character spans of ``text``, end exclusive, that the speaker said, each
+    with its end marker.
 
     * Turns in ``CONTEXT_ROLES`` are shown to everyone and are nobody's perspective;
       a dialogue with no other turn gives no row.
-    * A part holds the turns numbered from ``TURNS_A_PART * part`` on, so a dialogue
-      of any length is rendered in pieces of bounded size.  Turns without a number
-      form a last part, whose number is null.
-    * A part with more than ``TURNS_A_PART`` rows, as numbers are missing or repeated,
-      has several sections, numbered from 0; each is a row of its own.
-    * Turns with equal numbers are ordered by role and text; repeated rows stay.
+    * A dialogue of more than ``piece_turns`` turns has a row for each piece of so many turns,
+      numbered from 0.  The context among the first ones is repeated at the head of each.
+    * Turns are in ascending order of their numbers, which may have gaps; those without one
+      come first.  Turns with equal numbers are ordered by role and text; repeated rows stay.
     * A null role is the participant ``unknown``; a null text counts as empty; rows
       without a conv_id form one dialogue.
     * ``<|`` inside a text is written ``< |``, so no text can imitate a marker.
     """
     turns = turns.select(
-        "conv_id", "turn", F.floor(F.col("turn") / TURNS_A_PART).cast("long").alias("part"),
+        "conv_id", "turn",
         F.coalesce(F.replace(F.col("role"), F.lit(_OPEN), F.lit("< |")), F.lit(NO_NAME)).alias("name"),
         F.coalesce(F.replace(F.col("text"), F.lit(_OPEN), F.lit("< |")), F.lit("")).alias("said"))
-    parts = _with_sections(turns).groupBy("conv_id", "part", "section").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "name", "said"))).alias("turns"))
-    speakers = (turns.filter(~F.col("name").isin(*CONTEXT_ROLES))
-                .select(F.col("conv_id").alias("dialogue"), F.col("name").alias("speaker")).distinct())
-    views = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("dialogue")))
-
-    def head(t):
-        return (F.when(t["name"] == F.col("speaker"), F.lit(f"{_OPEN}assistant{_CLOSE}\n"))
-                .when(t["name"].isin(*CONTEXT_ROLES), F.concat(F.lit(_OPEN), t["name"], F.lit(f"{_CLOSE}\n")))
-                .otherwise(F.concat(F.lit(f"{_OPEN}user name="), t["name"], F.lit(f"{_CLOSE}\n"))))
-
-    views = views.withColumn("pieces", F.transform("turns", lambda t: F.struct(
-        head(t).alias("head"), F.concat(t["said"], F.lit(_END)).alias("body"),
-        (t["name"] == F.col("speaker")).alias("own"))))
-    upto = lambda n: F.aggregate(F.slice("pieces", F.lit(1), n), F.lit(0),
-                                 lambda total, p: total + F.length(p["head"]) + F.length(p["body"]))
-    spans = F.transform("pieces", lambda p, i: F.struct(
-        (upto(i) + F.length(p["head"])).alias("start"), upto(i + 1).alias("end"), p["own"].alias("own")))
-    return views.select(
-        "conv_id", "speaker", "part", "section", F.size("turns").alias("n_turns"),
-        F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"])), "").alias("text"),
-        F.transform(F.filter(spans, lambda s: s["own"]),
-                    lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias("mask"))
+    context = F.col("name").isin(*CONTEXT_ROLES)
+    head = F.concat(F.when(context, F.lit(_OPEN)).otherwise(F.lit(f"{_OPEN}user name=")), "name", F.lit(f"{_CLOSE}\n"))
+    written = _in_pieces(turns, piece_turns).select(
+        "conv_id", "piece", (~F.col("again")).alias("own_place"), "turn", "name", "said", head.alias("head"),
+        F.concat("said", F.lit(_END)).alias("body"))
+    # Where each turn begins if all speakers are users; a view only differs in the heads of its own speaker.
+    order = ["own_place", "turn", "name", "said"]
+    before = Window.partitionBy("conv_id", "piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    begin = F.coalesce(F.sum(F.length("head") + F.length("body")).over(before), F.lit(0)).cast("int")
+    pieces = written.withColumn("begin", begin).groupBy("conv_id", "piece").agg(
+        F.sort_array(F.collect_list(F.struct("begin", "name", "head", "body"))).alias("turns"))
+    speakers = (turns.filter(~context).select(F.col("conv_id").alias("dialogue"), F.col("name").alias("speaker")).distinct())
+    views = pieces.join(speakers, F.col("conv_id").eqNullSafe(F.col("dialogue")))
+
+    own = lambda t: t["name"] == F.col("speaker")
+    text = F.transform("turns", lambda t: F.concat(F.when(own(t), F.lit(_ASSISTANT)).otherwise(t["head"]), t["body"]))
+
+    def span(turn, earlier):
+        start = turn["begin"] + len(_ASSISTANT) + earlier * (len(_ASSISTANT) - F.length(turn["head"]))
+        return F.struct(start.alias("start"), (start + F.length(turn["body"])).alias("end"))
+
+    return views.select("conv_id", "speaker", "piece", F.size("turns").alias("n_turns"), F.array_join(text, "").alias("text"),
+                        F.transform(F.filter("turns", own), span).alias("mask"))
 
 
 def render_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
