@@ -129,6 +129,11 @@ def document_body(doc_id: Column, years: Column) -> Column:
 _JSON_PARTS = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+'
 
 
+def json_parts(text: Column) -> Column:
+    """A JSON text cut into strings, numbers and what is between them."""
+    return F.regexp_extract_all(text, F.lit(_JSON_PARTS), F.lit(0))
+
+
 def _plain_number(text: Column) -> Column:
     """One spelling for each number: its significant digits and the place of the decimal point."""
     mantissa = F.regexp_replace(text, "^-|[eE].*$", "")
@@ -147,7 +152,7 @@ def plain_json(value: Column) -> Column:
     Key order, spacing, escapes and the spelling of numbers do not matter.
     """
     # Objects inside a variant keep their keys sorted.
-    parts = F.regexp_extract_all(F.coalesce(F.to_json(value), F.lit("null")), F.lit(_JSON_PARTS), F.lit(0))
+    parts = json_parts(F.coalesce(F.to_json(value), F.lit("null")))
     return F.array_join(F.transform(parts, lambda p: F.when(p.rlike("^-?[0-9]"), _plain_number(p)).otherwise(p)), "")
 
 

@@ -24,22 +24,29 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder that holds something."""
+    fs, folder = _fs(spark, path)
+    return fs.exists(folder) and len(fs.listStatus(folder)) > 0
+
+
 def new_snapshot_path(root: str) -> str:
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return os.path.join(root, "snapshots", f"{stamp}-{uuid.uuid4().hex[:8]}")
 
 
-def write_pointer(spark: SparkSession, root: str, target: str) -> None:
+def write_pointer(spark: SparkSession, root: str, target: str, after: int | None = None) -> None:
     """Make ``target`` the current snapshot of ``root``.
 
     Each switch adds the pointer file with the next number, by a rename that is
     complete or has not happened.  The highest number counts, so at every moment
-    there is a current snapshot.  Of two writers at once, one fails.
+    there is a current snapshot.  Of two writers at once, one fails.  A writer that
+    builds on an earlier state gives its number as ``after`` and fails if there is a newer one.
     """
     jvm = spark.sparkContext._jvm
     fs, root_path = _fs(spark, root)
     tmp = jvm.org.apache.hadoop.fs.Path(root_path, f".{POINTER_NAME}-{uuid.uuid4().hex}")
-    number = max(_pointers(fs, root_path), default=0) + 1
+    number = (max(_pointers(fs, root_path), default=0) if after is None else after) + 1
     final = jvm.org.apache.hadoop.fs.Path(root_path, f"{POINTER_NAME}-{number:09d}")
     out = fs.create(tmp, False)
     try:
@@ -58,22 +65,26 @@ def _pointers(fs, root_path) -> list[int]:
     return [int(name.rpartition("-")[2]) for name in names if name.startswith(f"{POINTER_NAME}-")]
 
 
-def current_snapshot(spark: SparkSession, root: str) -> str | None:
-    """The folder that the newest pointer of ``root`` names, or None for a store never published."""
+def newest_pointer(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    """Number and content of the newest pointer of ``root``; (0, None) if nothing was ever published."""
     jvm = spark.sparkContext._jvm
     fs, root_path = _fs(spark, root)
-    numbers = _pointers(fs, root_path)
-    if not numbers:
-        return None
-    final = jvm.org.apache.hadoop.fs.Path(root_path, f"{POINTER_NAME}-{max(numbers):09d}")
-    stream = fs.open(final)
+    number = max(_pointers(fs, root_path), default=0)
+    if not number:
+        return 0, None
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(root_path, f"{POINTER_NAME}-{number:09d}"))
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine()
+        return number, reader.readLine()
     finally:
         stream.close()
 
 
+def current_snapshot(spark: SparkSession, root: str) -> str | None:
+    """The folder that the newest pointer of ``root`` names, or None for a store never published."""
+    return newest_pointer(spark, root)[1]
+
+
 def publish(spark: SparkSession, df: DataFrame, root: str, partition_by: list[str] | None = None,
             switch: bool = True) -> str:
     """Write ``df`` as a new Parquet snapshot under ``root`` and, if ``switch``, make it current."""

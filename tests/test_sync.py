@@ -169,7 +169,7 @@ def test_merge_keeps_other_keys_and_is_idempotent(spark, made_tables, scratch):
 def test_empty_scope_leaves_store_unchanged(spark, made_tables, scratch):
     folder = _tables(made_tables)
     root = scratch + "/store"
-    out = sync.run_sync(spark, load_tables(spark, folder), read_store(spark, folder), root, Scope.of(years=[]))
+    out = sync.run_sync(load_tables(spark, folder), sync.open_store(spark, folder, root), Scope.of(years=[]))
     assert sorted(out.collect()) == sorted(STORE)
     assert current_snapshot(spark, root) is None
 
@@ -178,8 +178,8 @@ def test_quarantine_holds_invalid_rows(spark, made_tables, scratch):
     folder = _tables(made_tables)
     root = scratch + "/store"
     sync.sync_documents(spark, folder, store_root=root)
-    snap = current_snapshot(spark, root)
-    quarantined = spark.read.parquet(snap + "-quarantine").collect()
+    layer = sync.open_store(spark, folder, root).layers[0]
+    quarantined = spark.read.parquet(os.path.dirname(layer) + "/part=quarantine").collect()
     assert [(r["doc_id"], r["status"]) for r in quarantined] == [("2", "malformed")]
 
 
@@ -262,11 +262,24 @@ def test_listed_years_in_steps_give_the_same_store_as_at_once(spark, made_tables
     assert set(json.loads(steps.filter("doc_id = '1'").first()["body"])) == {"_id", "2013", "2014"}
 
 
-# Made-up bodies that are no valid JSON object or that a rewrite would change.
+# Made-up bodies that are no valid JSON object.
 @pytest.mark.parametrize("body", [
     '{"_id":"1"} junk', '{"_id":"1"}{"a":1}', "{'_id':'1'}", '{"_id":"1","x":NaN}', '{"_id":"1","x":1,"x":2}',
-    '{"_id":"1","2014":{"a":1,"a":2}}', '{"_id":"1","x":' + "9" * 45 + "}", '{"_id":"1","x":1e400}'])
+    '{"_id":"1","2014":{"a":1,"a":2}}'])
 def test_doubtful_documents_stay_as_they_are(spark, made_tables, scratch, body):
     folder = _two_detectors(made_tables, [("1", body)])
     left = {r["doc_id"]: r["body"] for r in sync.sync_documents(spark, folder, store_root=scratch + "/store").collect()}
     assert left["1"] == body and "2" in left
+
+
+@pytest.mark.parametrize("number", ["9" * 45, "1e400", "-0." + "1" * 60])
+def test_documents_with_extreme_numbers_are_merged_and_keep_them(spark, made_tables, scratch, number):
+    # A made-up document of other jobs.
+    body = '{"_id":"1","x":%s,"2014":{"a b":[1.50,"1.50",{"é\\"":2E1}],"properties":[%s]},"2001":{"n":null,"m":%s}}'
+    folder = _two_detectors(made_tables, [("1", body % ((number,) * 3))])
+    left = {r["doc_id"]: r["body"] for r in sync.sync_documents(spark, folder, store_root=scratch + "/store").collect()}
+    got = json.loads(left["1"], parse_float=lambda n: ["number", n], parse_int=lambda n: ["number", n])
+    assert got["x"] == got["2001"]["m"] == ["number", number] and got["2001"]["n"] is None
+    assert got["2014"]["a b"] == [["number", "1.50"], "1.50", {'é"': ["number", "2E1"]}]
+    assert [r["lanes"] for r in got["2014"]["properties"]] == [["number", "3"]] and set(got) == {"_id", "x", "2001", "2013", "2014"}
+    assert sync.open_store(spark, folder, scratch + "/store").read().count() == 2
