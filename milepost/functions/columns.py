@@ -8,6 +8,7 @@ stays inside whole-stage code generation (higher-order functions such as
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -117,6 +118,25 @@ def json_type(value) -> Column:
             .otherwise(F.lit("number")))
 
 
+def fits_type(value: Column, kind: T.DataType) -> Column:
+    """Whether a variant has the JSON type of a column of type ``kind``, and so does all that it holds.
+
+    A number fits an integer column if it is whole.  Nulls fit every type.
+    """
+    if isinstance(kind, T.StructType):
+        inner = [fits_type(F.try_variant_get(value, f"$.{field.name}", "variant"), field.dataType) for field in kind.fields]
+        good = reduce(Column.__and__, inner, json_type(value) == "object")
+    elif isinstance(kind, T.ArrayType):
+        good = F.forall(F.try_variant_get(value, "$", "array<variant>"), lambda item: fits_type(item, kind.elementType))
+    elif isinstance(kind, T.StringType):
+        good = json_type(value) == "string"
+    else:
+        good = json_type(value) == "number"
+        if isinstance(kind, T.IntegerType):
+            good = good & (F.try_variant_get(value, "$", "double") == F.try_variant_get(value, "$", "int"))
+    return value.isNull() | (json_type(value) == "null") | F.coalesce(good, F.lit(False))
+
+
 def document_body(doc_id: Column, years: Column) -> Column:
     """JSON text of a fresh document: ``_id`` and one ``{"properties": [...]}`` per year."""
     year_objects = F.transform_values(

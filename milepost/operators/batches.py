@@ -12,12 +12,16 @@ sees one count per partition.
 
 from __future__ import annotations
 
+import os
+import uuid
 from itertools import accumulate
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.session import checkpoint_root
+from milepost.sinks.snapshots import has_files
 
 DEFAULT_BATCH_SIZE = 500
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -64,15 +68,37 @@ def batch_payloads(batched: DataFrame) -> DataFrame:
                           F.size("items").alias("documents"))
 
 
-def deliver(payloads: DataFrame, send) -> None:
-    """Call ``send(batch, payload)`` for every batch on the executors.
+def deliver(payloads: DataFrame, send, ledger: str) -> None:
+    """Call ``send(batch, payload)`` on the executors for every batch that ``ledger`` does not have yet.
 
-    Any exception fails the task and, after Spark's retries, the job.  A task
-    may run more than once, so ``send`` must be idempotent (a bulk upsert of
-    the same documents is).
+    ``ledger`` is a folder with the numbers of acknowledged batches.  Each attempt adds those
+    that ``send`` returned from, also if others failed, and then fails the job.  A task may run more
+    than once, or an attempt end before it is recorded, so ``send`` must be idempotent (a bulk
+    upsert of the same documents is).
     """
-    def run(rows):
-        for row in rows:
-            send(row["batch"], row["payload"])
-
-    payloads.foreachPartition(run)
+    def attempt(batches):
+        for rows in batches:
+            errors = []
+            for batch, payload in zip(rows["batch"], rows["payload"]):
+                try:
+                    send(int(batch), payload)
+                    errors.append(None)
+                except Exception as error:  # recorded with the batch, and raised below
+                    errors.append(f"{type(error).__name__}: {error}")
+            yield pd.DataFrame({"batch": rows["batch"], "error": pd.Series(errors, dtype="object")})
+
+    spark, path = payloads.sparkSession, os.path.join(ledger, uuid.uuid4().hex)
+    waiting = payloads.join(acknowledged(spark, ledger), "batch", "left_anti").select("batch", "payload")
+    waiting.mapInPandas(attempt, "batch long, error string").write.mode("errorifexists").parquet(path)
+    failed = spark.read.parquet(path).filter("error is not null").agg(F.count(F.lit(1)).alias("n"), F.min_by("error", "batch")).first()
+    if failed["n"]:
+        raise RuntimeError(f"{failed['n']} batches were not acknowledged; the first failed with {failed[1]}")
+
+
+def acknowledged(spark: SparkSession, ledger: str) -> DataFrame:
+    """``batch``: numbers of the batches that an attempt in ``ledger`` delivered."""
+    schema = "batch long, error string"
+    if not has_files(spark, ledger):
+        return spark.createDataFrame([], schema).select("batch")
+    rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(ledger)
+    return rows.filter("error is null").select("batch").distinct()

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from milepost.functions.columns import json_type, plain_json
+from milepost.functions.columns import fits_type, json_type, plain_json
 from milepost.session import work_dir
+from milepost.sinks.document_store import DocumentStore
 from milepost.sources.store import (
     classify_documents,
     document_range,
@@ -16,7 +18,7 @@ from milepost.sources.store import (
     valid_documents,
     year_object,
 )
-from milepost.sources.tables import read_store, read_table
+from milepost.sources.tables import read_store, read_table, table_path
 
 # Default id range of a range scan: the seven-digit ids starting with 10.
 DEFAULT_RANGE = ("1000000", "1099999")
@@ -63,10 +65,7 @@ def history_in_store(store: DataFrame) -> DataFrame:
 
     def field(name: str, kind: str):
         value = F.col("record")[name]
-        found = F.try_variant_get(value, "$", kind)
-        # Reading as text would also turn numbers and lists into text.
-        return F.when(F.schema_of_variant(value) == "STRING", found) if kind == "string" else (
-            F.when(F.schema_of_variant(value) != "STRING", found))
+        return F.when(fits_type(value, StructType.fromDDL(f"v {kind}")[0].dataType), F.try_variant_get(value, "$", kind))
 
     return rows.select("doc_id", "year", *(field(name, kind).alias(name) for name, kind in STORED_FIELDS.items()))
 
@@ -82,16 +81,40 @@ def scan_document_range(spark: SparkSession, tables_dir: str, start: str = DEFAU
     return document_range(read_store(spark, tables_dir), start, end)
 
 
+def documents_of(store: DocumentStore, ids: DataFrame) -> DataFrame:
+    """Distinct rows ``(doc_id, body)`` of the ids in ``ids (doc_id)``, with a null body for an id without any."""
+    wanted = ids.select("doc_id").filter("doc_id is not null").distinct()
+    return wanted.join(store.read_ids(wanted).distinct(), "doc_id", "left")
+
+
+def fetch_documents(spark: SparkSession, tables_dir: str, ids: DataFrame | None = None,
+                    store_root: str | None = None) -> DataFrame:
+    """Stored documents of a table of ids, by default those with conflicting revisions.
+
+    The store is first brought in order of its ids, unless it is already, so that a lookup
+    of a few ids reads a small part of it.
+    """
+    root = store_root or work_dir(spark, "fetch_documents")
+    store = DocumentStore(spark, root, exported=table_path(tables_dir, "tracking_docs"))
+    if store.is_exported:
+        store.compact()
+    return documents_of(store, read_table(spark, tables_dir, "tracking_conflicts") if ids is None else ids)
+
+
 def field_types(store: DataFrame) -> DataFrame:
-    """Census of keys inside stored year objects and their JSON types."""
-    valid = valid_documents(classify_documents(store))
-    years = valid.select("doc_id", F.explode("doc").alias("year", "value")).filter(is_year_key(F.col("year")))
-    fields = years.select("doc_id", F.explode(year_object(F.col("value"))).alias("field", "value"))
-    typed = fields.select("doc_id", "field", json_type(F.col("value")).alias("json_type"))
-    per_doc = typed.groupBy("field", "json_type", "doc_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_doc.groupBy("field", "json_type").agg(
-        F.sum("n").cast("bigint").alias("occurrences"),
-        F.count(F.lit(1)).alias("documents"))
+    """Census of keys inside stored year objects and their JSON types.
+
+    Fields and types are counted inside each document, so what is shuffled are partial
+    counts of each field and type.
+    """
+    years = F.filter(F.map_entries("doc"), lambda entry: is_year_key(entry["key"]))
+    fields = F.flatten(F.transform(years, lambda entry: F.transform(
+        F.map_entries(year_object(entry["value"])), lambda f: F.struct(f["key"].alias("field"), json_type(f["value"]).alias("json_type")))))
+    held = valid_documents(classify_documents(store)).select(fields.alias("fields"))
+    counted = held.select("fields", F.explode(F.array_distinct("fields")).alias("one")).select(
+        "one.*", F.size(F.filter("fields", lambda f: f == F.col("one"))).alias("n"))
+    return counted.groupBy("field", "json_type").agg(
+        F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("documents"))
 
 
 def store_field_types(spark: SparkSession, tables_dir: str) -> DataFrame:

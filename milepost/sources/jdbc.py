@@ -1,8 +1,8 @@
 """Reading the metadata tables straight from the relational database.
 
-Each table is read in parallel slices on its numeric key: the key range is
-asked of the database first (one small aggregate query), then Spark issues
-``partitions`` range queries, one per task.  The point geometry is selected
+Each table is read in parallel slices of similar size on its numeric key: the
+quantiles of the key are asked of the database first (one aggregate query), then
+Spark issues one range query per task.  The point geometry is selected
 as plain longitude/latitude columns, so no geometry type reaches Spark.
 Column names and types are those of ``sources.schemas``; a table whose
 columns differ fails on read.
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.sources.schemas import SCHEMAS
+from milepost.sources.slices import slice_predicates
 from milepost.sources.tables import MetadataTables
 
 # Numeric column each table is sliced on.
@@ -36,29 +37,26 @@ def table_source(name: str) -> str:
     return TABLE_QUERIES.get(name, name)
 
 
-def key_bounds(spark: SparkSession, url: str, name: str, properties: dict) -> tuple[int, int] | None:
-    """Smallest and largest slicing key of a table, computed by the database."""
-    column = SLICE_COLUMNS[name]
-    query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {name}) AS bounds"
-    row = spark.read.jdbc(url, query, properties=properties).first()
-    if row is None or row["lo"] is None:
-        return None
-    return int(row["lo"]), int(row["hi"])
+def bounds_query(name: str, slices: int) -> str:
+    """A PostgreSQL query for the keys that end all slices of a table but the last."""
+    shares = ", ".join(str(k / slices) for k in range(1, slices))
+    ordered = f"percentile_disc(ARRAY[{shares}]) WITHIN GROUP (ORDER BY {SLICE_COLUMNS[name]})"
+    return f"(SELECT DISTINCT unnest({ordered}) AS bound FROM {name}) AS bounds"
+
+
+def table_predicates(spark: SparkSession, url: str, name: str, properties: dict, slices: int) -> list[str]:
+    """Conditions that cut a table into at most ``slices`` parts of similar size."""
+    if slices < 2:
+        return slice_predicates(SLICE_COLUMNS[name], [])
+    rows = spark.read.jdbc(url, bounds_query(name, slices), properties=properties).collect()
+    return slice_predicates(SLICE_COLUMNS[name], sorted(int(row["bound"]) for row in rows if row["bound"] is not None))
 
 
 def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict, partitions: int = 64,
                     fetch_size: int = 10000) -> DataFrame:
-    """One table as a DataFrame read in ``partitions`` parallel key ranges."""
-    props = dict(properties)
-    props.setdefault("fetchsize", str(fetch_size))
-    bounds = key_bounds(spark, url, name, props)
-    source = table_source(name)
-    if bounds is None:
-        df = spark.read.jdbc(url, source, properties=props)
-    else:
-        lo, hi = bounds
-        df = spark.read.jdbc(url, source, column=SLICE_COLUMNS[name], lowerBound=lo, upperBound=hi + 1,
-                             numPartitions=max(1, partitions), properties=props)
+    """One table as a DataFrame read in up to ``partitions`` parallel key ranges."""
+    props = {"fetchsize": str(fetch_size)} | properties
+    df = spark.read.jdbc(url, table_source(name), predicates=table_predicates(spark, url, name, props, partitions), properties=props)
     wanted = SCHEMAS[name]
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in wanted.fields])
 

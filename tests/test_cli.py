@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
 
 from milepost.__main__ import JOBS, main
+from tests.helpers import d, dec
 
 
 def test_every_job_is_callable():
@@ -23,3 +25,19 @@ def test_cli_writes_a_result(spark, tiny_dir, scratch):
 def test_cli_rejects_unknown_jobs(tiny_dir):
     with pytest.raises(SystemExit):
         main(["no_such_job", tiny_dir])
+
+
+def test_syncs_from_the_command_line_build_on_one_another(spark, made_tables, scratch):
+    folder = made_tables(
+        vds_id_all=[(1, "A", "1", 1.0, None, None), (2, "B", "2", 2.0, None, None)],
+        vds_versioned=[(1, d("2013-05-01"), 2, dec("1.000")), (1, d("2014-05-01"), 3, None), (2, d("2014-05-01"), 4, None)])
+    store = scratch + "/store"
+    assert main(["sync_listed_years", folder, "--years", "2013", "--store", store, "--out", scratch + "/a"]) == 0
+    assert main(["sync_one_detector", folder, "--id", "2", "--since", "2014", "--store", store, "--out", scratch + "/b"]) == 0
+    left = {r["doc_id"]: set(json.loads(r["body"])) for r in spark.read.parquet(scratch + "/b").collect()}
+    assert left == {"1": {"_id", "2013"}, "2": {"_id", "2014"}}
+
+
+def test_cli_rejects_options_that_a_job_does_not_take(tiny_dir):
+    with pytest.raises(SystemExit):
+        main(["postmile_numeric", tiny_dir, "--years", "2013"])

@@ -127,3 +127,15 @@ def test_scan_document_range(spark, odd_dir, duck_odd):
     exp = Counter(duck_odd.sql("SELECT DISTINCT doc_id, body FROM tracking_docs WHERE doc_id BETWEEN '200' AND '3'").fetchall())
     assert got == exp and sum(got.values()) > 0
     assert store_reports.scan_document_range(spark, odd_dir, "3", "200").count() == 0
+
+
+def test_stored_fields_of_another_json_type_are_null(spark, made_tables):
+    # Made-up records with values of the wrong type.
+    records = [{"lanes": 3.5, "name": "a"}, {"freeway": True, "abs_pm": True, "lanes": 3.0}, {"versions": [2012], "district": "7"},
+               {"geojson": {"type": 5}, "versions": ["2012-01-01", None]}, {"geojson": {"type": "Point", "coordinates": ["1", 2]}},
+               {"geojson": {"type": "Point", "coordinates": [1, 2.5], "more": 1}, "abs_pm": 7, "name": 5}]
+    folder = made_tables(tracking_docs=[("1", json.dumps({"_id": "1", "2014": {"properties": records}}))])
+    got = [{k: v for k, v in r.asDict(recursive=True).items() if v is not None and k not in ("doc_id", "year")}
+           for r in store_reports.stored_history(spark, folder).collect()]
+    assert got == [{"name": "a"}, {"lanes": 3}, {}, {"versions": ["2012-01-01", None]}, {},
+                   {"geojson": {"type": "Point", "crs": None, "coordinates": [1.0, 2.5]}, "abs_pm": 7.0}]

@@ -212,6 +212,26 @@ def test_deliver_with_a_failing_sender_fails_the_job(spark, made_tables):
         sync.deliver_batches(spark, folder, size=1, send=refuse)
 
 
+def test_only_unacknowledged_batches_are_sent_again(spark, made_tables, scratch):
+    folder, log = _tables(made_tables), scratch + "/sent"
+    os.makedirs(log)
+
+    def send(batch, payload, refused=()):
+        if batch in refused:
+            raise RuntimeError("store refused the batch")
+        with open(f"{log}/{batch}", "a") as sent:
+            sent.write(payload + "\n")
+
+    with pytest.raises(RuntimeError, match="1 batches were not acknowledged"):
+        sync.deliver_batches(spark, folder, size=1, outbox=scratch + "/outbox", send=lambda b, p: send(b, p, refused=(1,)))
+    assert sorted(os.listdir(log)) == ["0"]
+    resumed = sync.resume_delivery(spark, scratch + "/outbox", send)
+    assert [(r["doc_id"], r["batch"]) for r in resumed.collect()] == [("3", 1)]
+    assert sync.resume_delivery(spark, scratch + "/outbox", send).count() == 0
+    sent = {name: open(f"{log}/{name}").read().splitlines() for name in os.listdir(log)}
+    assert {name: [json.loads(line)["docs"][0]["_id"] for line in lines] for name, lines in sent.items()} == {"0": ["1"], "1": ["3"]}
+
+
 def test_dry_run_after_sync_is_unchanged(spark, made_tables, scratch):
     folder = _tables(made_tables)
     merged = sync.sync_documents(spark, folder, store_root=scratch + "/a").collect()
