@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -39,6 +39,47 @@ ORC_OPTIONS = {
 # Byte-level BPE starts a new token at white space; of a run of it, the last space joins what follows.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _UNITS = re.compile(rf" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
+_RARE_WHITE = re.compile(rf"[\0{_WHITE}]".replace(r"\t-\r ", r"\t\x0b-\r"))
+
+# A unit is a word without the space before it, or with the line end before it.  What begins
+# with this mark is text as it stands: first words, other white space, texts with special strings.
+_AS_IS = "\0"
+_WORDS_A_CALL = 64
+
+
+def text_units(text: str) -> list[str]:
+    """The units of a text; the library never merges across them."""
+    if not text:
+        return []
+    if (text[0] in " \n" or text[-1] in " \n" or any(run in text for run in ("  ", " \n", "\n ", "\n\n\n"))
+            or _RARE_WHITE.search(text)):
+        return [unit[1:] if unit[0] == " " and unit[1:] and unit[1] != _AS_IS and not unit[1].isspace() else _AS_IS + unit
+                for unit in _UNITS.findall(text)]
+    units = text.replace("\n", " \n").split(" ")
+    units[0] = _AS_IS + units[0]
+    return units
+
+
+def unit_ids(tokenizer: Tokenizer, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all units, one after the other, and how many each has.
+
+    The library takes long for each call, so it gets many words at once, each after a line end.
+    """
+    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
+
+    single = np.array([unit[0] == _AS_IS or unit == "\n" for unit in units], bool)
+    lines = [unit if unit[0] == "\n" else "\n " + unit for unit, own in zip(units, single) if not own]
+    ids, _ = encode(["".join(lines[k:k + _WORDS_A_CALL]) for k in range(0, len(lines), _WORDS_A_CALL)])
+    others, sizes = encode([unit.removeprefix(_AS_IS) for unit, own in zip(units, single) if own])
+    at = np.flatnonzero(ids == encode(["\n"])[0][0])
+    after_space = np.array([line[1] == " " for line in lines], np.int64)  # then the line end is not part of the unit
+    begin, size = np.zeros((2, len(units)), np.int64)
+    begin[~single], size[~single] = at + after_space, np.diff(np.append(at, len(ids))) - after_space
+    begin[single], size[single] = len(ids) + np.cumsum(sizes) - sizes, sizes
+    ends = np.cumsum(size)
+    return np.concatenate((ids, others))[np.repeat(begin - ends + size, size) + np.arange(size.sum())], size
 
 
 @lru_cache(maxsize=1)
@@ -51,13 +92,9 @@ def _encoder(definition: bytes) -> UnitTable:
 
     def split(text: str) -> list[str]:
         # A special string ends what is before it, so such a text is encoded in one go.
-        return [text] if any(s in text for s in special) else _UNITS.findall(text)
-
-    def encode_units(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [x.ids for x in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
+        return [_AS_IS + text] if any(s in text for s in special) else text_units(text)
 
-    return UnitTable(split, encode_units, limit=800_000)  # the library takes long for each new unit
+    return UnitTable(split, partial(unit_ids, tokenizer), limit=800_000)  # the library takes long for each new unit
 
 
 def write_token_files(documents: DataFrame, definition: bytes, path: str, end_id: int = END_ID) -> None:
