@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.llm.storage import read_columns, stored
+from milepost.llm.storage import read_columns, stored, with_row_keys
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
@@ -156,7 +156,7 @@ def find_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a benchmark item; rows without a doc_id stay."""
-    leaks = find_benchmark_items(documents.select("doc_id", "text"), benchmark)
-    leaks = leaks.select(F.col("doc_id").alias("leaked")).distinct()
-    return documents.join(leaks, documents["doc_id"] == leaks["leaked"], "left_anti")
+    """``documents`` without the rows that hold a benchmark item, with their columns unchanged."""
+    rows, key = with_row_keys(documents, "documents")
+    leaks = find_benchmark_items(rows.select(F.col(key).alias("doc_id"), "text"), benchmark)
+    return rows.join(leaks.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(*documents.columns)

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.llm.components import connected_components
-from milepost.llm.storage import read_columns, stored
+from milepost.llm.storage import read_columns, stored, with_row_keys
 from milepost.llm.text_arrays import mix, shingle_sets, text_slices, words_of
 
 COORDINATES = 32
@@ -238,10 +238,17 @@ def link_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """``documents`` without near duplicates: of each group the smallest doc_id stays.
+    """``documents`` without near duplicates, with their columns unchanged.
 
-    Rows without a doc_id stay, and so do all rows that repeat the kept doc_id.
+    Of each group one row stays: that of the smallest doc_id, or one without a doc_id if no row
+    has one.  Rows are told apart by themselves, so rows that share a doc_id are judged by their own texts.
     """
-    groups = near_duplicate_groups(documents.select("doc_id", "text"))
-    dropped = groups.filter("not kept").select(F.col("doc_id").alias("dropped")).distinct()
-    return documents.join(dropped, documents["doc_id"] == dropped["dropped"], "left_anti")
+    rows, key = with_row_keys(documents, "documents")
+    groups = near_duplicate_groups(rows.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    ids = rows.select(F.col(key).alias("row"), F.struct(F.col("doc_id").isNull(), "doc_id", F.col(key).alias("row")).alias("rank"))
+    # Most rows are alone in their group and need no comparison.
+    several = groups.filter("row != component_id").select("component_id").distinct()
+    ranked = groups.join(several, "component_id").join(ids, "row")
+    first = ranked.groupBy("component_id").agg(F.min("rank").alias("first"))
+    dropped = ranked.join(first, "component_id").filter(F.col("row") != F.col("first.row")).select(F.col("row").alias(key))
+    return rows.join(dropped, key, "left_anti").select(*documents.columns)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from milepost.llm.storage import read_columns
+from milepost.llm.storage import free_name, read_columns
 from milepost.llm.text_arrays import Words, text_slices, words_of
 
 WORD_BUCKETS = 1 << 15
@@ -186,13 +186,13 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) ->
     return fit(x, got["quality"].to_numpy().astype(np.float32))
 
 
-def score(documents: DataFrame, model: FactorisationMachine) -> DataFrame:
-    """``documents`` with ``score``, from 0 to 1 and higher for better text.
+def score(documents: DataFrame, model: FactorisationMachine, name: str = "score") -> DataFrame:
+    """``documents`` with the column ``name``, from 0 to 1 and higher for better text.
 
     Reads the column ``text`` whole; null and empty texts are scored by their
-    (empty) statistics.  A column already named ``score`` is replaced.
+    (empty) statistics.  A column that already has the name is replaced.
     """
-    documents = documents.drop("score")
+    documents = documents.drop(name)
     at = documents.columns.index("text")
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -201,9 +201,9 @@ def score(documents: DataFrame, model: FactorisationMachine) -> DataFrame:
             margins = [shared.value.margins(features_of(words_of(*part))) for part in text_slices(batch.column(at))]
             odds = np.concatenate(margins) if margins else np.zeros(0)
             result = pa.array(1 / (1 + np.exp(-np.clip(odds.astype(np.float64), -500, 500))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, result], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, result], [*batch.schema.names, name])
 
-    return documents.mapInArrow(scored, StructType([*documents.schema.fields, StructField("score", DoubleType())]))
+    return documents.mapInArrow(scored, StructType([*documents.schema.fields, StructField(name, DoubleType())]))
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,6 +217,5 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` that score at least 0.5, with their columns unchanged."""
-    columns = documents.columns
-    scored = score(documents, train(documents, labels))
-    return scored.filter("score >= 0.5").select(*columns)
+    name = free_name(documents, "score")
+    return score(documents, train(documents, labels), name).filter(F.col(name) >= 0.5).drop(name)

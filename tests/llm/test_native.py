@@ -6,11 +6,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from milepost.llm import decontamination
 from milepost.llm.decontamination import drop_contaminated, find_benchmark_items
 from milepost.llm.perspectives import render_perspectives
+from milepost.llm.storage import stored
 
 
 def views(rows, size=4096):
@@ -75,7 +77,7 @@ def test_items_are_found_and_clean_documents_left_alone(spark, documents):
     assert got[1, 1] == (1.0, 100) and got[7, 2] == (1.0, 1)
     assert got[2, 1][0] == pytest.approx((46 - 3) / (46 + 3))
     kept = drop_contaminated(documents(rows), benchmark)
-    assert {r["doc_id"] for r in kept.collect()} == {3, 4, 5, 6, None}
+    assert {r["doc_id"] for r in kept.collect()} == {3, 4, 5, 6}
     assert find_benchmark_items(documents(rows), benchmark.limit(0)).count() == 0
 
 
@@ -109,6 +111,16 @@ def test_a_large_benchmark_gives_the_same(spark, documents, monkeypatch):
     assert small and sorted(small) == sorted(find_benchmark_items(documents(rows), benchmark).collect())
 
 
-def test_pipeline_keeps_clean_documents(spark, data_root):
-    folder = f"{data_root}/odd"
-    assert corpus_pipeline.run(spark, folder).filter("restored").count() > 0
+def test_pipeline_keeps_clean_documents(spark, data_root, scratch):
+    tables = f"{data_root}/odd"
+    # Columns that clash with those of the stages, and rows without a doc_id.
+    documents = spark.read.parquet(f"{tables}/documents.parquet")
+    extra = documents.withColumn("score", F.lit(99.0)).withColumn("row_key", F.lit("x"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, extra, tables)
+        assert kept.columns == extra.columns, name
+        extra = stored(kept, name)
+    assert {tuple(r) for r in extra.select("score", "row_key").distinct().collect()} == {(99.0, "x")}
+    encoded = corpus_pipeline.run(spark, tables)
+    assert encoded.count() == extra.count() > documents.count() / 3
+    assert encoded.filter("restored").count() > 0.9 * encoded.count()

@@ -48,10 +48,14 @@ def test_groups_equal_brute_force(spark, documents):
 
 
 def test_one_of_each_group_stays(documents):
-    rows = [(5, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (9, "other words are in this one"), (None, "a b c d e f"), (7, None)]
-    kept = keep_one_of_each(documents(rows))
-    assert kept.columns == documents([]).columns
-    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["3", "3", "7", "9", "None"]
+    same = "a b c d e f"
+    rows = [(5, same), (3, same), (3, same), (3, "words of another text are here"), (9, "other words are in this one"), (None, same),
+            (7, None), (None, "rows without any number are here"), (None, "rows without any number are here")]
+    table = documents(rows).selectExpr("*", "doc_id as row_key", "length(text) as score")
+    kept = keep_one_of_each(table)
+    assert kept.columns == table.columns
+    assert sorted((str(r["doc_id"]), r["text"], r["row_key"]) for r in kept.collect()) == sorted(
+        (str(i), text, i) for i, text in [rows[1], rows[3], rows[4], rows[6], rows[7]])
     assert keep_one_of_each(documents([])).count() == 0
 
 
