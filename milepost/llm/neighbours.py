@@ -134,12 +134,18 @@ class SmallWorld:
         return ids[:, :count], near[:, :count]
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """Each vector times a power of two, so that no square overflows or vanishes; cosines stay the same to the last bit."""
+    _, exponent = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
+    return np.ldexp(vectors, -exponent)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def _build(rows: pd.DataFrame) -> pd.DataFrame:
-    vectors = np.stack(rows["vector"].to_numpy()).astype(np.float64)
+    vectors = _scaled(np.stack(rows["vector"].to_numpy()).astype(np.float64))
     content = (vectors, list(rows["ids"]), SmallWorld(_unit(vectors)))
     return pd.DataFrame({"size": [vectors.shape[1]], "shard": [rows["shard"].iloc[0]],
                          "graph": [pickle.dumps(content, protocol=5)]})
@@ -151,7 +157,7 @@ def _search(count: int):
             for shard, query_ids, block in zip(batch["graph"], batch["query_ids"], batch["vectors"]):
                 vectors, members, graph = pickle.loads(shard)
                 query_ids = np.array(query_ids)
-                queries = np.stack(block).astype(np.float64)
+                queries = _scaled(np.stack(block).astype(np.float64))
                 for at in range(0, len(queries), AT_ONCE):
                     part, own = queries[at:at + AT_ONCE], query_ids[at:at + AT_ONCE]
                     ids, near = graph.search(_unit(part).astype(np.float32), 2 * count + 1)

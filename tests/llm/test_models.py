@@ -108,3 +108,23 @@ def test_neighbours_against_brute_force(spark):
         if query == 100:
             assert own == best
     assert hits >= 0.9 * 300
+
+
+def test_extreme_components_and_several_shards(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 100)
+    rng = np.random.default_rng(8)
+    rows = [(i, (rng.normal(size=6) * 10.0 ** rng.choice([-200, 0, 200])).tolist()) for i in range(700)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["rank"]): r for r in neighbours.nearest(table, table.filter("vec_id % 50 = 0")).collect()}
+    unit = np.array([np.array(v) / np.abs(v).max() for _, v in rows])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    right = 0
+    for query in range(0, 700, 50):
+        near = unit @ unit[query]
+        near[query] = -2
+        wanted = np.argsort(-near)[:5]
+        own = [found[query, rank] for rank in range(1, 6)]
+        right += len({r["vec_id"] for r in own} & set(wanted.tolist()))
+        assert all(abs(r["score"] - near[r["vec_id"]]) < 1e-12 for r in own)
+    assert right >= 0.9 * 70
+    assert neighbours.nearest(table.limit(0), table).count() == 0
