@@ -13,7 +13,7 @@ import argparse
 import inspect
 import sys
 
-from milepost.plans import documents, history, history_table, incremental, ordered, quality, roster, store_reports, sync
+from milepost.plans import coverage, documents, history, history_table, incremental, ordered, quality, roster, store_reports, sync
 from milepost.session import local_session
 from milepost.sources import slices
 from milepost.streaming import district, history as streaming_history, roster as streaming_roster
@@ -55,6 +55,8 @@ JOBS = {
     "first_last_attributes": roster.first_last_attributes,
     "retired_detectors": roster.retired_detectors,
     "district_roster_summary": roster.district_roster_summary,
+    "district_release_gaps": coverage.district_release_gaps,
+    "freeway_neighbours": coverage.freeway_neighbours,
     "collapse_versions": quality.collapse_versions,
     "ingest_metadata": quality.ingest_metadata,
     "missing_lookups_report": quality.missing_lookups_report,
