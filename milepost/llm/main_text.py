@@ -17,6 +17,7 @@ import zlib
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from milepost.llm.storage import read_columns
 from milepost.llm.text_arrays import text_slices, words_of
 
 TAG_FEATURES, WORD_FEATURES = 1 << 12, 1 << 11
+PATH_TAGS = 8  # innermost open tags that a block remembers; unclosed ones may pile up by thousands
 UNITS = 8
 STEPS, BATCH = 150, 24
 BLOCKS_AT_ONCE = 1 << 15
@@ -66,8 +68,8 @@ class _Reader(HTMLParser):
     def _finish(self) -> None:
         text = " ".join("".join(self._run.parts).split())
         if text:
-            path = tuple(name for tag, name in self._open if tag not in _INLINE)
-            self.blocks.append(Block(path, text, self._run.link_chars))
+            near = islice((name for tag, name in reversed(self._open) if tag not in _INLINE), PATH_TAGS)
+            self.blocks.append(Block(tuple(near)[::-1], text, self._run.link_chars))
         self._run = _Run()
 
     def _end_head(self) -> None:
@@ -127,8 +129,8 @@ def _feature(name: str) -> int:
 
 @lru_cache(maxsize=1 << 14)
 def _path_features(path: tuple[str, ...]) -> tuple[int, ...]:
-    names = {f"in {part.partition('.')[0]}" for part in path[-8:]}
-    names |= {f"named {word}" for part in path[-8:] for word in re.findall(r"[a-z]+", part.partition(".")[2])}
+    names = {f"in {part.partition('.')[0]}" for part in path}
+    names |= {f"named {word}" for part in path for word in re.findall(r"[a-z]+", part.partition(".")[2])}
     names.add("at " + " ".join(part.partition(".")[0] for part in path[-2:]))
     return tuple(_feature(name) for name in sorted(names))
 

@@ -128,3 +128,9 @@ def test_extreme_components_and_several_shards(spark, monkeypatch):
         assert all(abs(r["score"] - near[r["vec_id"]]) < 1e-12 for r in own)
     assert right >= 0.9 * 70
     assert neighbours.nearest(table.limit(0), table).count() == 0
+
+
+def test_unclosed_items_do_not_pile_up_in_paths():
+    blocks = main_text.read_blocks("<html><body><article><ul>" + "".join(f"<li>item {i}" for i in range(3000)) + "</ul></article>")
+    assert [block.text for block in blocks] == [f"item {i}" for i in range(3000)]
+    assert max(len(block.path) for block in blocks) == main_text.PATH_TAGS
