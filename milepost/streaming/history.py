@@ -23,7 +23,7 @@ from milepost.sources.tables import MetadataTables, load_tables
 from milepost.streaming.snapshots import (
     BATCH,
     DEFAULT_COMPACT_EVERY,
-    current_counts,
+    counts_of_changed,
     latest_per_key,
     read_log,
     run_counts_stream,
@@ -48,7 +48,7 @@ def refresh_history(spark: SparkSession, tables: MetadataTables, root: str, chan
                     batch_id: int) -> None:
     """Rebuild and log the history of the detectors whose counts changed in this batch."""
     ids = changed.select("id").distinct()
-    counts = current_counts(spark, os.path.join(root, "counts")).join(ids, "id", "left_semi")
+    counts = counts_of_changed(spark, os.path.join(root, "counts"), changed)
     scoped = tables.replace(vds_id_all=tables.vds_id_all.join(ids, "id", "left_semi"))
     write_batch(history_from_counts(scoped, counts, "inner"), os.path.join(root, "history"), batch_id)
 

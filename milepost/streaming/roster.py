@@ -21,7 +21,7 @@ from milepost.sources.tables import MetadataTables, load_tables
 from milepost.streaming.snapshots import (
     BATCH,
     DEFAULT_COMPACT_EVERY,
-    current_counts,
+    counts_of_changed,
     latest_per_key,
     read_log,
     run_counts_stream,
@@ -54,8 +54,7 @@ def streaming_active_roster(spark: SparkSession, tables_dir: str, state_root: st
     root = state_root or work_dir(spark, "streaming_active_roster")
 
     def handler(changed: DataFrame, batch_id: int) -> None:
-        ids = changed.select("id").distinct()
-        counts = current_counts(spark, os.path.join(root, "counts")).join(ids, "id", "left_semi")
+        counts = counts_of_changed(spark, os.path.join(root, "counts"), changed)
         write_batch(dates_from_counts(counts), os.path.join(root, "dates"), batch_id)
 
     run_counts_stream(spark, source or table_stream_path(tables_dir), root, handler, max_files_per_trigger,

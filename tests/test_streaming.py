@@ -4,15 +4,18 @@ and the final state equals the batch result."""
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from milepost.operators.snapshots import count_snapshot_rows
 from milepost.plans import roster, sync
 from milepost.plans.history import build_history
 from milepost.sources.tables import load_tables
 from milepost.streaming import district, history, roster as streaming_roster, sync as streaming_sync
+from milepost.streaming.snapshots import COUNT_KEYS, counts_of_changed, with_buckets
 from tests.helpers import rows_of
 from tests.test_sync import got_store
 
@@ -116,3 +119,17 @@ def test_compacted_logs_give_the_same_history(spark, odd_dir, landing, scratch):
                         landing, state_root=scratch + "/c")
     assert os.path.isdir(scratch + "/c/counts_base") and os.path.isdir(scratch + "/c/history_base")
     assert rows_of(got) == rows_of(build_history(load_tables(spark, odd_dir)))
+
+
+@pytest.mark.parametrize("compact_every", [0, 1])
+def test_a_batch_reads_only_the_buckets_of_its_detectors(spark, odd_dir, scratch, compact_every):
+    history.streaming_yearly_history(spark, odd_dir, state_root=scratch, compact_every=compact_every)
+    log = scratch + "/counts"
+    rows = with_buckets(count_snapshot_rows(load_tables(spark, odd_dir).vds_versioned))
+    detector = rows.agg(F.min("id")).first()[0]
+    changed = rows.filter(F.col("id") == detector)
+    got = counts_of_changed(spark, log, changed)
+    assert rows_of(got.select(*COUNT_KEYS, "n")) == rows_of(changed.select(*COUNT_KEYS, "n"))
+    bucket = changed.first()["bucket"]
+    scans = re.findall(r"PartitionFilters: \[(.*?)\]", got._jdf.queryExecution().toString())
+    assert any(re.search(rf"bucket#\d+ = {bucket}\b", scan) for scan in scans)
