@@ -13,7 +13,8 @@ import argparse
 import inspect
 import sys
 
-from milepost.plans import coverage, documents, history, history_table, incremental, ordered, quality, roster, store_reports, sync
+from milepost.plans import (archive, coverage, documents, history, history_table, incremental, ordered, quality, revisions,
+                            roster, store_reports, sync)
 from milepost.session import local_session
 from milepost.sources import slices
 from milepost.streaming import district, history as streaming_history, roster as streaming_roster
@@ -46,6 +47,8 @@ JOBS = {
     "fetch_documents": store_reports.fetch_documents,
     "scan_document_range": store_reports.scan_document_range,
     "store_conflicts": store_reports.store_conflicts,
+    "resolve_conflicts": revisions.resolve_conflicts,
+    "attribute_archive": archive.attribute_archive,
     "stored_history": store_reports.stored_history,
     "store_field_types": store_reports.store_field_types,
     "active_roster": roster.active_roster,
@@ -76,7 +79,7 @@ JOBS = {
 
 # Options and the parameters of jobs that they set.
 OPTIONS = {"id": ("detector_id",), "since": ("since_year",), "years": ("years",),
-           "store": ("store_root", "table_root", "state_root", "outbox")}
+           "store": ("store_root", "table_root", "state_root", "archive_root", "outbox")}
 
 
 def job_arguments(job, options: dict) -> dict:

@@ -166,6 +166,20 @@ def _plain_number(text: Column) -> Column:
             .otherwise(F.concat(sign, F.rtrim(significant, F.lit("0")), F.lit("e"), point.cast("string"))))
 
 
+def plain_decimal(number: Column) -> Column:
+    """A number as its shortest text without an exponent: 62.267, 4, 0.0001."""
+    text = F.abs(number).cast("double").cast("string")
+    mantissa = F.substring_index(text, "E", 1)
+    exponent = F.coalesce(F.regexp_extract(text, "E(-?[0-9]+)", 1).try_cast("int"), F.lit(0))
+    digits = F.replace(mantissa, F.lit("."), F.lit(""))
+    point = F.length(F.substring_index(mantissa, ".", 1)) + exponent
+    padded = F.concat(F.repeat(F.lit("0"), 1 - point), digits, F.repeat(F.lit("0"), point - F.length(digits)))
+    whole = F.greatest(point, F.lit(1))
+    fraction = F.rtrim(F.substr(padded, whole + 1), F.lit("0"))
+    return F.concat(F.when(number < 0, "-").otherwise(""), F.substr(padded, F.lit(1), whole),
+                    F.when(fraction != "", F.concat(F.lit("."), fraction)).otherwise(""))
+
+
 def plain_json(value: Column) -> Column:
     """Text that two variants share exactly when they are the same JSON value.
 
