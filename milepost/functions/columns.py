@@ -118,23 +118,35 @@ def json_type(value) -> Column:
             .otherwise(F.lit("number")))
 
 
-def fits_type(value: Column, kind: T.DataType) -> Column:
-    """Whether a variant has the JSON type of a column of type ``kind``, and so does all that it holds.
+# Number types a variant may report; all are the same JSON type.
+_VARIANT_NUMBER_TYPES = r"DECIMAL\(\d+,\d+\)|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT"
 
-    A number fits an integer column if it is whole.  Nulls fit every type.
-    """
+
+def _fitting_schemas(kind: T.DataType) -> str:
+    """Pattern of the variant schemas that fit a column type; nulls fit every type."""
     if isinstance(kind, T.StructType):
-        inner = [fits_type(F.try_variant_get(value, f"$.{field.name}", "variant"), field.dataType) for field in kind.fields]
-        good = reduce(Column.__and__, inner, json_type(value) == "object")
+        fitting = "OBJECT<.*"
     elif isinstance(kind, T.ArrayType):
-        good = F.forall(F.try_variant_get(value, "$", "array<variant>"), lambda item: fits_type(item, kind.elementType))
-    elif isinstance(kind, T.StringType):
-        good = json_type(value) == "string"
+        fitting = f"ARRAY<{_fitting_schemas(kind.elementType)}>"
     else:
-        good = json_type(value) == "number"
-        if isinstance(kind, T.IntegerType):
-            good = good & (F.try_variant_get(value, "$", "double") == F.try_variant_get(value, "$", "int"))
-    return value.isNull() | (json_type(value) == "null") | F.coalesce(good, F.lit(False))
+        fitting = "STRING" if isinstance(kind, T.StringType) else _VARIANT_NUMBER_TYPES
+    return f"(?:{fitting}|VOID)"
+
+
+def fits_type(value: Column, kind: T.DataType, path: str = "$") -> Column:
+    """Whether a variant has the JSON type of a column of type ``kind``, and so does all that it holds.
+
+    ``path`` leads to the part of ``value`` that is meant.  A number fits an integer column if it is
+    whole.  Missing values and nulls fit every type.  Lists hold strings or numbers.
+    """
+    part = value if path == "$" else F.try_variant_get(value, path, "variant")
+    good = F.coalesce(F.schema_of_variant(part).rlike(rf"(?s)\A{_fitting_schemas(kind)}\z"), F.lit(True))
+    if isinstance(kind, T.StructType):
+        return reduce(Column.__and__, (fits_type(value, f.dataType, f"{path}.{f.name}") for f in kind.fields), good)
+    if isinstance(kind, T.IntegerType):
+        number = F.try_variant_get(value, path, "double")
+        return good & (number.isNull() | F.coalesce(number == F.try_variant_get(value, path, "int"), F.lit(False)))
+    return good
 
 
 def document_body(doc_id: Column, years: Column) -> Column:
@@ -199,10 +211,6 @@ RECORD_LIST_AS_NUMBERS = (
     "coordinates:array<double>>>>"
 )
 
-# Number types a variant may report; all are the same JSON type.
-_VARIANT_NUMBER_TYPES = r"DECIMAL\(\d+,\d+\)|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT"
-
-
 def _json_shape(value: Column) -> Column:
     """Variant schema with every number type spelled NUMBER."""
     return F.regexp_replace(F.schema_of_variant(value), _VARIANT_NUMBER_TYPES, "NUMBER")

@@ -22,14 +22,21 @@ from milepost.sources.tables import load_tables, read_store
 
 # Fields of a history record whose earlier values the source does not keep.
 LATEST_ONLY = ("name", "cal_pm", "abs_pm", "latitude_4269", "longitude_4269", "freeway", "direction", "vdstype", "district")
-NUMBERS = ("abs_pm", "freeway", "district")
+
+
+def _comparable(name: str) -> Column:
+    """A field as text that equal values share; adding zero gives -0.0 the text of 0.0."""
+    return (F.col(name) + F.lit(0.0)).cast("string") if name == "abs_pm" else json_ready(name).cast("string")
+
+
+def _plain(value: Column) -> Column:
+    """The text of ``_comparable`` as it is reported."""
+    return F.when(F.col("field") == "abs_pm", plain_decimal(value.cast("double"))).otherwise(value)
 
 
 def _held_values(history: DataFrame, fresh: bool) -> DataFrame:
     """``(doc_id, field, held)`` per record and field, with ``held`` the year, the value as text and ``fresh``."""
-    values = F.array(*(F.struct(F.lit(name).alias("field"),
-                                (plain_decimal(F.col(name)) if name in NUMBERS else json_ready(name)).alias("value"))
-                       for name in LATEST_ONLY))
+    values = F.array(*(F.struct(F.lit(name).alias("field"), _comparable(name).alias("value")) for name in LATEST_ONLY))
     return (history.filter("year is not null").select("doc_id", "year", F.explode(values).alias("v"))
             .select("doc_id", "v.field", F.struct("year", "v.value", F.lit(fresh).alias("fresh")).alias("held")))
 
@@ -51,12 +58,13 @@ def overwritten_values(stored: DataFrame, fresh: DataFrame) -> DataFrame:
               .select("doc_id", "field", pairs(False).alias("old"), pairs(True).alias("new")))
     lost = F.filter(F.array_except("old", "new"), lambda pair: pair["value"].isNotNull()
                     & F.array_contains(F.col("new.year"), pair["year"]))
-    replaced_by = F.array_sort(F.array_distinct(F.filter("new.value", lambda value: value.isNotNull())))
+    replaced_by = F.array_distinct(F.filter("new.value", lambda value: value.isNotNull()))
     return (fields.select("doc_id", "field", lost.alias("lost"), replaced_by.alias("replaced_by"))
-            .select("*", F.explode(F.array_distinct("lost.value")).alias("value"))
-            .select("doc_id", "field", "value",
-                    F.array_sort(F.transform(F.filter("lost", lambda pair: pair["value"] == F.col("value")),
-                                             lambda pair: pair["year"])).alias("years"), "replaced_by"))
+            .select("*", F.explode(F.array_distinct("lost.value")).alias("text"))
+            .select("doc_id", "field", _plain(F.col("text")).alias("value"),
+                    F.array_sort(F.transform(F.filter("lost", lambda pair: pair["value"] == F.col("text")),
+                                             lambda pair: pair["year"])).alias("years"),
+                    F.array_sort(F.transform("replaced_by", _plain)).alias("replaced_by")))
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame | None:
