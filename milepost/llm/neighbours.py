@@ -3,8 +3,9 @@
 The vectors are split into shards of bounded size.  Each shard gets a hierarchy of
 graphs whose links are flat arrays, ``links[level][node]``; a search walks down
 the levels and widens on the lowest.  Inserting and searching handle many vectors
-at once, so the work is array work.  Query blocks are sent to every shard and the
-nearest of all shards are merged.
+at once, so the work is array work.  Blocks of queries are sent to every shard and the
+nearest of all shards are merged.  A shard's graph is shuffled once: it arrives ahead
+of the blocks, and its task keeps it while they stream past.
 
 Equal vectors are one node of the graph.  Of its rows only the first by id can be
 among a query's k nearest, so the node lists k + 1 of them.
@@ -23,10 +24,11 @@ from milepost.llm.storage import read_columns, stored
 
 NEAREST = 5
 QUERY_EVERY = 50
-SHARD_VECTORS = 8192
+SHARD_COMPONENTS = 1 << 20  # numbers in a shard, 8 MB of vectors
 QUERY_BLOCK = 1024
 LINKS = 12         # a node's links on upper levels; twice as many on the lowest
-BEAM = 64          # candidates kept while inserting and searching
+BEAM = 64          # candidates kept while inserting
+SEARCH_BEAM = 256  # candidates kept while searching the lowest level
 AT_ONCE = 512      # vectors inserted or searched together
 
 
@@ -130,7 +132,7 @@ class SmallWorld:
         start = np.full((len(queries), 1), self.entry)
         for level in range(len(self.links) - 1, 0, -1):
             start = self._walk(queries, start, level, 4)[0]
-        ids, near = self._walk(queries, start, 0, max(BEAM, count))
+        ids, near = self._walk(queries, start, 0, max(SEARCH_BEAM, count))
         return ids[:, :count], near[:, :count]
 
 
@@ -151,26 +153,33 @@ def _build(rows: pd.DataFrame) -> pd.DataFrame:
                          "graph": [pickle.dumps(content, protocol=5)]})
 
 
+def _nearest_in_shard(shard, query_ids: np.ndarray, queries: np.ndarray, count: int) -> pd.DataFrame:
+    vectors, members, graph = shard
+    ids, near = graph.search(_unit(queries).astype(np.float32), 2 * count + 1)
+    row, place = np.nonzero(np.isfinite(near))
+    node = ids[row, place]
+    score = np.einsum("ij,ij->i", queries[row], vectors[node]) / (
+        np.linalg.norm(queries[row], axis=1) * np.linalg.norm(vectors[node], axis=1))
+    sizes = [len(members[n]) for n in node]
+    found = pd.DataFrame({"query_id": np.repeat(query_ids[row], sizes), "score": np.repeat(score, sizes),
+                          "vec_id": np.concatenate([members[n] for n in node] or [[]]).astype(np.int64)})
+    found = found[found["query_id"] != found["vec_id"]].sort_values(
+        ["query_id", "score", "vec_id"], ascending=[True, False, True])
+    return found.groupby("query_id").head(count)
+
+
 def _search(count: int):
+    """Search rows that are either a graph or a block of queries for the last graph before it."""
     def found(batches):
+        shard = None
         for batch in batches:
-            for shard, query_ids, block in zip(batch["graph"], batch["query_ids"], batch["vectors"]):
-                vectors, members, graph = pickle.loads(shard)
-                query_ids = np.array(query_ids)
+            for graph, query_ids, block in zip(batch["graph"], batch["query_ids"], batch["vectors"]):
+                if graph is not None:
+                    shard = pickle.loads(graph)
+                    continue
                 queries = _scaled(np.stack(block).astype(np.float64))
                 for at in range(0, len(queries), AT_ONCE):
-                    part, own = queries[at:at + AT_ONCE], query_ids[at:at + AT_ONCE]
-                    ids, near = graph.search(_unit(part).astype(np.float32), 2 * count + 1)
-                    row, place = np.nonzero(np.isfinite(near))
-                    node = ids[row, place]
-                    score = np.einsum("ij,ij->i", part[row], vectors[node]) / (
-                        np.linalg.norm(part[row], axis=1) * np.linalg.norm(vectors[node], axis=1))
-                    sizes = [len(members[n]) for n in node]
-                    result = pd.DataFrame({"query_id": np.repeat(own[row], sizes), "score": np.repeat(score, sizes),
-                                           "vec_id": np.concatenate([members[n] for n in node] or [[]]).astype(np.int64)})
-                    result = result[result["query_id"] != result["vec_id"]].sort_values(
-                        ["query_id", "score", "vec_id"], ascending=[True, False, True])
-                    yield result.groupby("query_id").head(count)
+                    yield _nearest_in_shard(shard, np.array(query_ids[at:at + AT_ONCE]), queries[at:at + AT_ONCE], count)
     return found
 
 
@@ -193,7 +202,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEAREST) -> Dat
     nodes = stored(usable(vectors).withColumn("place", F.row_number().over(same)).filter(F.col("place") <= count + 1)
                    .groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "nodes")
     shards = nodes.groupBy(F.size("vector").alias("size")).agg(
-        F.ceil(F.count(F.lit(1)) / SHARD_VECTORS).cast("int").alias("shards"))
+        F.ceil(F.count(F.lit(1)) * F.col("size") / SHARD_COMPONENTS).cast("int").alias("shards"))
     sized = nodes.withColumn("size", F.size("vector")).join(F.broadcast(shards), "size")
     graphs = stored(sized.withColumn("shard", F.pmod(F.xxhash64("vector"), F.col("shards")).cast("int"))
                     .groupBy("size", "shard").applyInPandas(_build, "size int, shard int, graph binary"), "graphs")
@@ -204,10 +213,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEAREST) -> Dat
               .groupBy("size", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).alias("block"))
               .agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows"))
               .join(F.broadcast(shards), "size")
-              .select("size", F.col("rows.vec_id").alias("query_ids"), F.col("rows.vector").alias("vectors"),
-                      F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")))
-    found = (packed.join(graphs, ["size", "shard"]).select("graph", "query_ids", "vectors")
-             .repartition(F.xxhash64("query_ids"), F.xxhash64("graph"))
+              .select("size", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
+                      F.col("rows.vec_id").alias("query_ids"), F.col("rows.vector").alias("vectors")))
+    found = (graphs.unionByName(packed, allowMissingColumns=True)
+             .repartition("size", "shard").sortWithinPartitions("size", "shard", F.col("graph").isNull())
+             .select("graph", "query_ids", "vectors")
              .mapInPandas(_search(count), "query_id long, score double, vec_id long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count)

@@ -111,7 +111,7 @@ def test_neighbours_against_brute_force(spark):
 
 
 def test_extreme_components_and_several_shards(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 100)
+    monkeypatch.setattr(neighbours, "SHARD_COMPONENTS", 600)
     rng = np.random.default_rng(8)
     rows = [(i, (rng.normal(size=6) * 10.0 ** rng.choice([-200, 0, 200])).tolist()) for i in range(700)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
