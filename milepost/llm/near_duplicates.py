@@ -13,9 +13,11 @@ Jaccard similarity of at least 0.75.  The steps:
 3. Each list has a hub, its smallest class, or a smaller one that this is close to.  Members that agree with the hub in
    ``NEAR_HUB`` coordinates join the hub's *group*; the rest of a list is matched
    against the list by counting collisions, and keeps pairs with ``MATCHES``.
-4. Groups are compared on full shingle sets, in blocks of bounded size.  Only
-   one link per document leaves a block, so a group of thousands of near copies
-   yields thousands of rows and not millions.
+4. Groups are compared on full shingle sets, in blocks of bounded size that all
+   hold the group's first member.  Members linked to it are in one component and
+   need no comparison with each other, so blocks meet only for the *loose* rest:
+   a group of near copies costs time in proportion to its size.  Only one link per
+   document leaves a block.
 5. Links become connected components.
 """
 
@@ -91,8 +93,12 @@ def _with_sets(batches):
              pa.array(sets, pa.binary())], ["hub", "node", "shingles"])
 
 
-def linked(sets: list[np.ndarray]) -> np.ndarray:
-    """Square matrix telling which pairs of sets have 100 * |a & b| >= 75 * |a | b|."""
+def linked(sets: list[np.ndarray], chosen: np.ndarray | None = None) -> np.ndarray:
+    """Square matrix telling which pairs of sets have 100 * |a & b| >= 75 * |a | b|.
+
+    With a mask ``chosen``, only pairs with a chosen set are compared.
+    """
+    chosen = np.ones(len(sets), bool) if chosen is None else chosen
     sizes = np.array([len(s) for s in sets], np.int64)
     owner = np.repeat(np.arange(len(sets)), sizes)
     values, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -100,13 +106,15 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
     owner, column = owner[shared], (np.cumsum(times > 1) - 1)[column[shared]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
+    common = np.zeros((int(chosen.sum()), len(sets)), np.float32)
     for low in range(0, int((times > 1).sum()), COLUMNS_AT_ONCE):
         a, b = np.searchsorted(column, [low, low + COLUMNS_AT_ONCE])
         has = np.zeros((len(sets), COLUMNS_AT_ONCE), np.float32)
         has[owner[a:b], column[a:b] - low] = 1
-        common += has @ has.T
-    return np.stack([100 * row >= 75 * (size + sizes - row) for row, size in zip(common.astype(np.int32), sizes)])
+        common += has[chosen] @ has.T
+    links = np.zeros((len(sets), len(sets)), bool)
+    links[chosen] = [100 * row >= 75 * (size + sizes - row) for row, size in zip(common.astype(np.int32), sizes[chosen])]
+    return links | links.T
 
 
 def spanning_links(links: np.ndarray) -> list[tuple[int, int]]:
@@ -125,11 +133,13 @@ def spanning_links(links: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _link_block(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.drop_duplicates("node").sort_values("node")
+    """Links of one block; those of the smallest node's component all start at that node."""
+    rows = rows.sort_values(["node", "compare"], ascending=[True, False]).drop_duplicates("node")
     sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
     nodes = rows["node"].to_numpy()
-    pairs = spanning_links(linked(sets)) if len(sets) > 1 else []
-    return pd.DataFrame({"a": [nodes[i] for i, _ in pairs], "b": [nodes[j] for _, j in pairs]}, dtype="int64")
+    pairs = spanning_links(linked(sets, rows["compare"].to_numpy(bool))) if len(sets) > 1 else []
+    return pd.DataFrame({"hub": rows["hub"].iloc[0], "a": [nodes[i] for i, _ in pairs], "b": [nodes[j] for _, j in pairs]},
+                        dtype="int64")
 
 
 def _agreeing(a: str, b: str):
@@ -139,7 +149,8 @@ def _agreeing(a: str, b: str):
 def _candidate_groups(classes: DataFrame) -> DataFrame:
     """``(hub, node)``: groups such that every pair in reach of the threshold shares one."""
     posted = classes.select("node", F.posexplode("marks").alias("place", "value"))
-    lists = posted.groupBy("place", "value").agg(F.count(F.lit(1)).alias("length")).filter("length > 1")
+    # Lists are stored before they are joined, so that Spark can split the tasks of very long ones.
+    lists = stored(posted.groupBy("place", "value").agg(F.count(F.lit(1)).alias("length")).filter("length > 1"), "lengths")
     # A class's own lists, shortest first; lists that hold it alone come before them.
     own = (posted.join(lists, ["place", "value"]).groupBy("node")
            .agg(F.sort_array(F.collect_list(F.struct("length", "place", "value"))).alias("lists"))
@@ -147,8 +158,9 @@ def _candidate_groups(classes: DataFrame) -> DataFrame:
     posted = stored(own.select("node", F.explode(F.slice("lists", F.lit(1), F.col("take"))).alias("at"))
                     .select("node", "at.place", "at.value"), "postings")
 
-    lists = posted.groupBy("place", "value").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = posted.join(lists.drop("n"), ["place", "value"])
+    lists = stored(posted.groupBy("place", "value").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n"))
+                   .filter("n > 1").drop("n"), "lists")
+    members = posted.join(lists, ["place", "value"])
     marks = stored(classes.join(posted.select("node").distinct(), "node").select("node", "marks"), "marks")
     hub_marks = marks.select(F.col("node").alias("hub"), F.col("marks").alias("hub_marks"))
 
@@ -179,26 +191,51 @@ def _candidate_groups(classes: DataFrame) -> DataFrame:
     return groups.union(pairs).union(pairs.select("hub", F.col("hub").alias("node"))).distinct()
 
 
+def _blocks_needed(members, shingles):
+    return F.ceil(F.greatest(members / BLOCK_CLASSES, shingles / BLOCK_SHINGLES)).cast("int")
+
+
 def _confirmed_links(documents: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
     """Links ``(a, b)`` between classes, decided on the full shingle sets of each group."""
     groups = stored(groups.join(classes.select("node", "doc_id", "digest", "n_shingles"), "node"), "groups")
-    sizes = (groups.groupBy("hub").agg(F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("total"))
-             .filter("members > 1")
-             .select("hub", F.ceil(F.greatest(F.col("members") / BLOCK_CLASSES, F.col("total") / BLOCK_SHINGLES))
-                     .cast("int").alias("blocks")))
+    sizes = stored(groups.groupBy("hub")
+                   .agg(F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("total"), F.min("node").alias("first"))
+                   .filter("members > 1")
+                   .select("hub", "first", _blocks_needed(F.col("members"), F.col("total")).alias("blocks")), "group_sizes")
     wanted = groups.join(sizes.select("hub"), "hub").select("hub", "node", "digest", "doc_id")
     # Most documents are in no group.  At most TEXT_SLOTS rows sort them out before texts are shuffled.
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(TEXT_SLOTS))
     slots = wanted.select(slot.alias("slot")).distinct()
     texts = (documents.withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi").select("doc_id", "text"))
-    sets = (wanted.join(texts, "doc_id").select("hub", "node", "digest", "text")
-            .mapInArrow(_with_sets, "hub long, node long, shingles binary"))
-    blocked = (sets.join(sizes, "hub")
-               .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("hub", "node", "shingles", F.least("own", "other").alias("i"),
-                       F.greatest("own", "other").alias("j")))
-    return blocked.groupBy("hub", "i", "j").applyInPandas(_link_block, "a long, b long")
+    sets = stored(wanted.join(texts, "doc_id").select("hub", "node", "digest", "text")
+                  .mapInArrow(_with_sets, "hub long, node long, shingles binary"), "sets")
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+
+    # The first member is in every block of its group.
+    blocks = (sets.join(sizes, "hub")
+              .select("hub", "node", "shingles", F.lit(True).alias("compare"),
+                      F.explode(F.when(F.col("node") == F.col("first"), every_block).otherwise(F.array(block))).alias("block")))
+    links = stored(blocks.groupBy("hub", "block").applyInPandas(_link_block, "hub long, a long, b long"), "block_links")
+
+    # In groups of several blocks, members without a way to the first one can be linked to any other block.
+    several = sizes.filter("blocks > 1")
+    settled = links.join(several, (links["hub"] == several["hub"]) & (F.col("a") == F.col("first"))).select(
+        links["hub"], F.col("b").alias("node"))
+    loose = stored(groups.join(several, "hub").filter("node != first").join(settled, ["hub", "node"], "left_anti")
+                   .select("hub", "node", "n_shingles"), "loose")
+    parts = (loose.groupBy("hub").agg(F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("total"))
+             .select("hub", _blocks_needed(F.col("members"), F.col("total")).alias("parts")))
+    left = (sets.join(several.join(parts, "hub"), "hub")
+            .join(loose.select("hub", "node", F.lit(True).alias("loose")), ["hub", "node"], "left"))
+    part = F.pmod(F.xxhash64("node", F.lit(1)), F.col("parts")).cast("int")
+    compared = left.filter("loose").select("hub", "node", "shingles", F.lit(True).alias("compare"),
+                                           part.alias("part"), F.explode(every_block).alias("block"))
+    others = left.select("hub", "node", "shingles", F.lit(False).alias("compare"),
+                         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), block.alias("block"))
+    across = (compared.unionByName(others).groupBy("hub", "part", "block")
+              .applyInPandas(_link_block, "hub long, a long, b long"))
+    return links.union(across).select("a", "b")
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:

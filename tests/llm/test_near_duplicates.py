@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from milepost.llm import near_duplicates
 from milepost.llm.components import connected_components
 from milepost.llm.near_duplicates import keep_one_of_each, near_duplicate_groups
 
@@ -47,6 +48,39 @@ def test_groups_equal_brute_force(spark, documents):
     assert all(r["kept"] == (i == wanted[i]) for i, r in got.items())
 
 
+def test_groups_of_several_blocks_equal_brute_force(spark, documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", 6)
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    rows = []
+    for family in range(3):
+        base = [word() for _ in range(150)]
+        for copy in range(40):  # some are linked only to copies that are themselves far from the first
+            own = list(base)
+            for at in range(0, 5 * (copy // 8), 5):
+                own[at] = f"changed{copy // 8}"
+            own[-1 - copy % 8] = word()
+            rows.append((1000 * family + copy, " ".join(own)))
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(documents(rows)).collect()}
+    assert got == expected_components(rows)
+
+
+def test_only_members_apart_from_the_first_are_compared_across_blocks(spark, documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", 10)
+    written = {}
+
+    def stored(df, name):
+        written[name] = near_duplicates_stored(df, name)
+        return written[name]
+
+    near_duplicates_stored = near_duplicates.stored
+    monkeypatch.setattr(near_duplicates, "stored", stored)
+    base = [f"word{i}" for i in range(200)]
+    rows = [(i, " ".join(base + [f"copy{i}"])) for i in range(100)]
+    assert {r["component_id"] for r in near_duplicate_groups(documents(rows)).collect()} == {0}
+    assert written["block_links"].count() == 99 and written["loose"].count() == 0
+
+
 def test_one_of_each_group_stays(documents):
     same = "a b c d e f"
     rows = [(5, same), (3, same), (3, same), (3, "words of another text are here"), (9, "other words are in this one"), (None, same),
