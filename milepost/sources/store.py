@@ -86,14 +86,15 @@ def stored_copies(store: DataFrame) -> DataFrame:
     return digests.groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies"))
 
 
-def digest_index(store: DataFrame) -> DataFrame:
+def digest_index(store: DataFrame, digest: Column | None = None) -> DataFrame:
     """``(doc_id, digest, copies)``: one narrow row per distinct stored row."""
-    digests = store.select("doc_id", body_digest(F.col("body")).alias("digest")).distinct()
+    digest = body_digest(F.col("body")) if digest is None else digest
+    digests = store.select("doc_id", digest.alias("digest")).distinct()
     copies = digests.groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies"))
     return digests.join(copies, "doc_id")
 
 
-def digest_rows(store: DataFrame) -> DataFrame:
+def digest_rows(store: DataFrame, digest: Column | None = None) -> DataFrame:
     """Distinct stored rows ``(doc_id, digest, body)``, one per id and body digest.
 
     Copies are dropped map-side by the partial aggregate.  The result is
@@ -101,7 +102,8 @@ def digest_rows(store: DataFrame) -> DataFrame:
     keys reuse, so the bodies are shuffled once.  Two different bodies with
     one SHA-256 digest would count as one row.
     """
-    return (store.select("doc_id", body_digest(F.col("body")).alias("digest"), "body")
+    digest = body_digest(F.col("body")) if digest is None else digest
+    return (store.select("doc_id", digest.alias("digest"), "body")
             .groupBy("doc_id", "digest").agg(F.any_value("body").alias("body")))
 
 
@@ -119,23 +121,31 @@ def document_status(doc: Column, doc_id: Column, copies: Column) -> Column:
             .otherwise(F.lit("ok")))
 
 
-def rows_with_copies(store: DataFrame) -> DataFrame:
+def rows_with_copies(store: DataFrame, digest: Column | None = None) -> DataFrame:
     """Distinct stored rows ``(doc_id, digest, body, copies)``, not parsed.
 
     The copy counts travel on the narrow digest table and meet the bodies
     on ``(doc_id, digest)``, the bodies' own partitioning.
     """
-    return digest_rows(store).join(digest_index(store), ["doc_id", "digest"])
+    return digest_rows(store, digest).join(digest_index(store, digest), ["doc_id", "digest"])
+
+
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that filters on it, or on columns made from it, do not compute again.
+
+    A filter moves below the columns it needs, and takes their expressions with it, but
+    not below an ``explode``.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def classify_rows(rows: DataFrame) -> DataFrame:
     """Parse rows ``(doc_id, body, copies, ...)`` and add ``doc``, ``status``, ``rev``, ``years``, ``others``."""
-    parsed = rows.withColumn("doc", parse_document(F.col("body")))
+    parsed = computed_once(rows, "doc", parse_document(F.col("body")))
     doc = F.col("doc")
     keys = F.array_sort(F.map_keys(doc))
-    return parsed.select(
+    return computed_once(parsed, "status", document_status(doc, F.col("doc_id"), F.col("copies"))).select(
         "*",
-        document_status(doc, F.col("doc_id"), F.col("copies")).alias("status"),
         F.try_variant_get(doc["_rev"], "$", "string").alias("rev"),
         F.filter(keys, is_year_key).alias("years"),
         F.filter(keys, lambda k: ~is_year_key(k) & ~k.isin(*RESERVED_KEYS)).alias("others"),
