@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.columns import point_geojson, postmile_numeric
 from milepost.operators.snapshots import collapse_versions as collapse
-from milepost.operators.snapshots import count_snapshot_rows
+from milepost.operators.snapshots import count_snapshot_rows, dealt_out, snapshot_tasks
 from milepost.session import work_dir
 from milepost.sinks.snapshots import publish
 from milepost.sources.schemas import DETECTOR_REFERENCE, SOURCE_TABLES, TABLE_KEYS
@@ -75,8 +75,9 @@ def missing_lookups_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_snapshots(versions: DataFrame) -> DataFrame:
     """(id, version) pairs with more than one snapshot row."""
-    counted = count_snapshot_rows(versions)
-    per_date = counted.groupBy("id", "version").agg(
+    tasks = snapshot_tasks(versions)
+    counted = count_snapshot_rows(versions, tasks=tasks)
+    per_date = (dealt_out(counted, tasks, "id", "version") if tasks else counted).groupBy("id", "version").agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("configurations"))
     return (per_date.filter(F.col("rows") > 1)
             .select("id", "version", "rows", "configurations",

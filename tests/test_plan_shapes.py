@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+from milepost.operators import snapshots
 from milepost.operators.merge import merge_documents
 from milepost.plans.documents import build_documents
+from milepost.plans.quality import repeated_snapshots
+from milepost.plans.sync import dry_run, plan_sync
 from milepost.sources.store import classify_documents, valid_documents
 from milepost.sources.tables import load_tables, read_store
 from milepost.streaming import history
@@ -38,3 +41,13 @@ def test_a_merge_joins_each_update_to_its_stored_row_once(spark, tiny_dir):
 def test_a_stream_of_snapshots_keeps_no_counts_in_memory(spark, tiny_dir, scratch):
     history.streaming_yearly_history(spark, tiny_dir, state_root=scratch)
     assert os.path.isdir(scratch + "/checkpoint/commits") and not os.path.isdir(scratch + "/checkpoint/state")
+
+
+def test_a_large_snapshot_table_is_dealt_out_before_it_is_counted(spark, odd_dir, monkeypatch):
+    versions = load_tables(spark, odd_dir).vds_versioned
+    expected = sorted(map(str, repeated_snapshots(versions).collect()))
+    monkeypatch.setattr(snapshots, "TASK_ROWS", versions.count() // 20)
+    large = repeated_snapshots(versions)
+    lines = _plan(large)
+    assert any("RepartitionByExpression" in line for line in lines[max(i for i, line in enumerate(lines) if "Aggregate" in line):])
+    assert sorted(map(str, large.collect())) == expected
