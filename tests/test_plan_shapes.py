@@ -51,3 +51,12 @@ def test_a_large_snapshot_table_is_dealt_out_before_it_is_counted(spark, odd_dir
     lines = _plan(large)
     assert any("RepartitionByExpression" in line for line in lines[max(i for i, line in enumerate(lines) if "Aggregate" in line):])
     assert sorted(map(str, large.collect())) == expected
+
+
+def test_documents_of_a_large_snapshot_table_are_made_by_as_many_tasks_as_its_rows_need(spark, odd_dir, monkeypatch):
+    tables = load_tables(spark, odd_dir)
+    expected = sorted(map(str, build_documents(tables).collect()))
+    monkeypatch.setattr(snapshots, "TASK_ROWS", tables.vds_versioned.count() // 20)
+    documents = build_documents(tables)
+    assert documents.rdd.getNumPartitions() >= 20
+    assert sorted(map(str, documents.collect())) == expected
