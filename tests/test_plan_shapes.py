@@ -60,3 +60,12 @@ def test_documents_of_a_large_snapshot_table_are_made_by_as_many_tasks_as_its_ro
     documents = build_documents(tables)
     assert documents.rdd.getNumPartitions() >= 20
     assert sorted(map(str, documents.collect())) == expected
+
+
+def test_records_are_formed_after_documents_meet_their_stored_rows(spark, tiny_dir):
+    tables, store = load_tables(spark, tiny_dir), read_store(spark, tiny_dir)
+    for planned in (plan_sync(tables, store), dry_run(tables, store)):
+        lines = _plan(planned)
+        met = next(i for i, line in enumerate(lines) if "Join" in line)
+        assert any("map_from_entries" in line for line in lines[:met])
+        assert not any("map_from_entries" in line for line in lines[met:])
