@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from milepost.functions.columns import fits_type, json_type, plain_json
+from milepost.functions.columns import fits_exactly, fits_type, json_type, plain_json
 from milepost.session import work_dir
 from milepost.sinks.document_store import DocumentStore
 from milepost.sources.store import (
     classify_documents,
     document_range,
+    is_object,
     is_year_key,
     parse_document,
     rows_with_copies,
@@ -54,20 +55,23 @@ def read_documents(spark: SparkSession, tables_dir: str, quarantine: str | None
 def history_in_store(store: DataFrame) -> DataFrame:
     """History records held by valid stored documents, as flat rows.
 
-    A field that is missing or of another JSON type is null; the others stay.
+    A field that is missing or of another JSON type is null; the others stay.  A record with
+    just the expected fields is read at once, others field by field.
     """
     years = (valid_documents(classify_documents(store)).select("doc_id", F.explode("doc").alias("key", "value"))
              .filter(is_year_key(F.col("key"))))
     records = F.try_variant_get(F.try_variant_get("value", "$", "map<string,variant>")["properties"], "$", "array<variant>")
-    record = F.try_variant_get("record", "$", "map<string,variant>")
     rows = (years.select("doc_id", F.col("key").cast("int").alias("year"), F.explode(records).alias("record"))
-            .withColumn("record", record).filter("record is not null"))
+            .filter(is_object(F.col("record"))))
+    ddl = ", ".join(f"{name} {kind}" for name, kind in STORED_FIELDS.items())
 
     def field(name: str, kind: str):
-        value = F.col("record")[name]
+        value = F.try_variant_get("record", f"$.{name}", "variant")
         return F.when(fits_type(value, StructType.fromDDL(f"v {kind}")[0].dataType), F.try_variant_get(value, "$", kind))
 
-    return rows.select("doc_id", "year", *(field(name, kind).alias(name) for name, kind in STORED_FIELDS.items()))
+    fields = (F.when(fits_exactly(F.col("record"), StructType.fromDDL(ddl)), F.try_variant_get("record", "$", f"struct<{ddl}>"))
+              .otherwise(F.struct(*(field(name, kind).alias(name) for name, kind in STORED_FIELDS.items()))))
+    return rows.select("doc_id", "year", fields.alias("fields")).select("doc_id", "year", "fields.*")
 
 
 def stored_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,6 +61,11 @@ def has_inexact_numbers(body: Column) -> Column:
     return numbers.rlike(r"[0-9.]{39,}|[eE][+-]?[0-9]{3,}")
 
 
+def is_object(value: Column) -> Column:
+    """Whether a parsed value is a JSON object; what it holds is not read."""
+    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+
+
 def year_object(value: Column) -> Column:
     """A stored year value as ``map<string, variant>``; null unless it is a JSON object."""
     return F.try_variant_get(value, "$", YEAR_OBJECT_TYPE)
@@ -104,7 +109,7 @@ def document_status(doc: Column, doc_id: Column, copies: Column) -> Column:
     id_ok = (F.schema_of_variant(id_value) == "STRING") & (F.variant_get(id_value, "$", "string") == doc_id)
     bad_year = F.exists(
         F.map_entries(doc),
-        lambda e: is_year_key(e["key"]) & year_object(e["value"]).isNull())
+        lambda e: is_year_key(e["key"]) & ~is_object(e["value"]))
     return (F.when(doc.isNull(), F.lit("malformed"))
             .when(id_value.isNull() | ~F.coalesce(id_ok, F.lit(False)), F.lit("id_mismatch"))
             .when(bad_year, F.lit("bad_year"))

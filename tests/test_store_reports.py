@@ -6,6 +6,10 @@ import json
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from milepost.functions.columns import fits_exactly
 from milepost.plans import store_reports, sync
 from tests.test_sync import expected_updates
 
@@ -139,3 +143,17 @@ def test_stored_fields_of_another_json_type_are_null(spark, made_tables):
            for r in store_reports.stored_history(spark, folder).collect()]
     assert got == [{"name": "a"}, {"lanes": 3}, {}, {"versions": ["2012-01-01", None]}, {},
                    {"geojson": {"type": "Point", "crs": None, "coordinates": [1.0, 2.5]}, "abs_pm": 7.0}]
+
+
+def test_a_record_with_just_the_expected_fields_is_read_at_once_and_alike(spark):
+    kind = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in store_reports.STORED_FIELDS.items()))
+    record = {name: None for name in store_reports.STORED_FIELDS} | {"name": "A b", "abs_pm": 1.5, "versions": ["2014-01-02"]}
+    point = {"type": "Point", "crs": {"type": "name", "properties": {"name": "EPSG:4326"}}, "coordinates": [-117.25, 33]}
+    for change, exact in (({"lanes": 3, "geojson": point}, True), ({"lanes": 3_000_000_000}, True), ({"lanes": 3.5}, False),
+                          ({"name": 7, "versions": [1]}, False)):
+        records = [record | change, record | change | {"other": 1}]
+        body = json.dumps({"_id": "1", "2014": {"properties": records}})
+        parsed = spark.createDataFrame([(json.dumps(records[0]),)], "r string").select(fits_exactly(F.parse_json("r"), kind))
+        assert parsed.first()[0] == exact
+        whole, by_field = store_reports.history_in_store(spark.createDataFrame([("1", body)], "doc_id string, body string")).collect()
+        assert whole == by_field
