@@ -24,6 +24,8 @@ from milepost.session import checkpoint_root
 from milepost.sinks.snapshots import has_files
 
 DEFAULT_BATCH_SIZE = 500
+# Documents, at most, that one task cuts into batches; rounded up to whole batches.
+SHARE_ROWS = 20_000
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -49,23 +51,49 @@ def number_rows(spark: SparkSession, df: DataFrame, order_by: str, out: str = "n
 
 def assign_batches(spark: SparkSession, df: DataFrame, order_by: str,
                    size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
-    """Add ``number`` and ``batch = floor(number / size)``."""
+    """Add ``number``, ``batch = floor(number / size)`` and ``share``, the task that has the whole batch.
+
+    ``order_by`` is a column of distinct values.  It is numbered on its own first, which tells where
+    shares of whole batches begin.  So each row with all its columns is shuffled once, straight to
+    its batch, and ``gather_batches`` needs no other shuffle.  ``df`` is read twice.
+    """
     if size < 1:
         raise ValueError("batch size must be positive")
-    numbered = number_rows(spark, df, order_by)
-    return numbered.withColumn("batch", F.floor(F.col("number") / F.lit(size)).cast("bigint"))
-
-
-def batch_payloads(batched: DataFrame) -> DataFrame:
-    """One ``{"docs": [...]}`` request body per batch, documents in number order.
+    numbered = number_rows(spark, df.select(order_by), order_by)
+    rows = numbered.count()
+    wanted = min(SHARE_ROWS, -(-rows // spark.sparkContext.defaultParallelism))
+    step = size * max(1, -(-wanted // size))
+    # One value per task: bounded by the number of tasks, not the data.
+    starts = numbered.filter((F.col("number") % step == 0) & (F.col("number") > 0)).select(order_by).sort(order_by).collect()
+    begun = F.array(*(F.lit(row[0]) for row in starts)).cast(f"array<{df.schema[order_by].dataType.simpleString()}>")
+    share = F.size(F.filter(begun, lambda start: start <= F.col(order_by)))
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    return (df.withColumn("share", share).repartitionById(len(starts) + 1, F.col("share"))
+            .sortWithinPartitions(order_by)
+            .withColumn("number", F.col("share") * F.lit(step).cast("bigint") + position)
+            .withColumn("batch", F.floor(F.col("number") / F.lit(size)).cast("bigint")))
+
+
+def gather_batches(batched: DataFrame) -> DataFrame:
+    """``(batch, documents)``: one row per batch of ``assign_batches``, its documents in number order.
 
     Every batch holds at most ``size`` documents, so the grouping is bounded.
     """
-    grouped = batched.groupBy("batch").agg(
-        F.sort_array(F.collect_list(F.struct("number", "body"))).alias("items"))
-    docs = F.array_join(F.transform("items", lambda i: i["body"]), ",")
-    return grouped.select("batch", F.concat(F.lit('{"docs":['), docs, F.lit("]}")).alias("payload"),
-                          F.size("items").alias("documents"))
+    return (batched.groupBy("share", "batch")
+            .agg(F.sort_array(F.collect_list(F.struct("number", "doc_id", "body"))).alias("documents"))
+            .select("batch", "documents"))
+
+
+def request_payloads(gathered: DataFrame) -> DataFrame:
+    """One ``{"docs": [...]}`` request body for each row of ``gather_batches``."""
+    docs = F.array_join(F.transform("documents", lambda d: d["body"]), ",")
+    return gathered.select("batch", F.concat(F.lit('{"docs":['), docs, F.lit("]}")).alias("payload"),
+                           F.size("documents").alias("documents"))
+
+
+def batch_payloads(batched: DataFrame) -> DataFrame:
+    """One ``{"docs": [...]}`` request body per batch of ``assign_batches``, documents in number order."""
+    return request_payloads(gather_batches(batched))
 
 
 def deliver(payloads: DataFrame, send, ledger: str) -> None:

@@ -41,3 +41,10 @@ def test_batch_size_must_be_positive(spark):
     with pytest.raises(ValueError):
         assign_batches(spark, df, "id", 0)
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_documents_are_shuffled_once_on_their_way_into_batches(spark):
+    df = spark.range(2000).selectExpr("id", "string(id) AS doc_id", "string(id) AS body")
+    payloads = batch_payloads(assign_batches(spark, df, "id", 7))
+    assert payloads._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {r["batch"]: r["documents"] for r in payloads.collect()} == {n: 7 for n in range(285)} | {285: 5}
