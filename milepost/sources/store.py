@@ -48,8 +48,10 @@ def parse_document(body: Column) -> Column:
     """
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     read = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{DOCUMENT_TYPE}>", options)
-    doc = F.when(F.size(read) == 1, F.get(read, F.lit(0)))
-    return F.when(F.size(F.array_distinct(F.map_keys(doc))) == F.size(doc), doc)
+    # Spark reads the text again wherever ``read`` stands in a condition and its result; a lambda's argument is there once.
+    docs = F.transform(F.array(read), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    return F.get(F.transform(docs, lambda doc: F.when(
+        F.size(F.array_distinct(F.map_keys(doc))) == F.size(doc), doc)), F.lit(0))
 
 
 def has_inexact_numbers(body: Column) -> Column:

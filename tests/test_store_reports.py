@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from milepost.functions.columns import fits_exactly
 from milepost.plans import store_reports, sync
+from milepost.sources.store import has_inexact_numbers, parse_document
 from tests.test_sync import expected_updates
 
 YEAR = re.compile(r"[0-9]{4}")
@@ -157,3 +158,8 @@ def test_a_record_with_just_the_expected_fields_is_read_at_once_and_alike(spark)
         assert parsed.first()[0] == exact
         whole, by_field = store_reports.history_in_store(spark.createDataFrame([("1", body)], "doc_id string, body string")).collect()
         assert whole == by_field
+
+
+def test_a_stored_body_is_parsed_once(spark):
+    parsed = spark.createDataFrame([('{"_id":"1"}',)], "body string").select(parse_document(F.col("body")).alias("doc"))
+    assert parsed._jdf.queryExecution().analyzed().toString().count("from_json") == 1
