@@ -59,8 +59,10 @@ def has_inexact_numbers(body: Column) -> Column:
 
     Those have more than 38 digits or an exponent of three digits or more.
     """
+    # Strings are only taken out of the few documents that have the like of such a number anywhere.
+    possible = body.rlike(r"[:,\[]\s*+-?(?:[0-9.]{39,}|[0-9.]++[eE][+-]?[0-9]{3,})")
     numbers = F.regexp_replace(body, r'"(?:[^"\\]|\\.)*+"', "")
-    return numbers.rlike(r"[0-9.]{39,}|[eE][+-]?[0-9]{3,}")
+    return possible & numbers.rlike(r"[0-9.]{39,}|[eE][+-]?[0-9]{3,}")
 
 
 def is_object(value: Column) -> Column:

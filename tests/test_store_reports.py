@@ -163,3 +163,12 @@ def test_a_record_with_just_the_expected_fields_is_read_at_once_and_alike(spark)
 def test_a_stored_body_is_parsed_once(spark):
     parsed = spark.createDataFrame([('{"_id":"1"}',)], "body string").select(parse_document(F.col("body")).alias("doc"))
     assert parsed._jdf.queryExecution().analyzed().toString().count("from_json") == 1
+
+
+def test_inexact_numbers_are_told_from_strings_like_them(spark):
+    # Made-up bodies: long numbers stand as values, or only inside strings.
+    long = "1" * 39
+    bodies = {f'{{"a":{long}}}': True, f'{{"a": [1,\n -{long}]}}': True, '{"a":1.5E+100}': True, '{"a":-2e-300}': True,
+              f'{{"a":"b:{long}"}}': False, '{"a":"[1e100]"}': False, '{"a":"\\\",1e100"}': False, '{"a":1e10,"b":0.25}': False}
+    rows = spark.createDataFrame([(body,) for body in bodies], "body string")
+    assert {r[0]: r[1] for r in rows.select("body", has_inexact_numbers(F.col("body"))).collect()} == bodies
