@@ -26,6 +26,8 @@ from milepost.sinks.snapshots import has_files
 DEFAULT_BATCH_SIZE = 500
 # Documents, at most, that one task cuts into batches; rounded up to whole batches.
 SHARE_ROWS = 20_000
+# Up to so many batch numbers are broadcast.
+BROADCAST_BATCHES = 1_000_000
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -96,6 +98,12 @@ def batch_payloads(batched: DataFrame) -> DataFrame:
     return request_payloads(gather_batches(batched))
 
 
+def for_join(numbers: DataFrame) -> DataFrame:
+    """Batch numbers for a join with whole batches, which stay where they are unless the numbers are very many."""
+    few = numbers.limit(BROADCAST_BATCHES + 1).count() <= BROADCAST_BATCHES
+    return F.broadcast(numbers) if few else numbers
+
+
 def deliver(payloads: DataFrame, send, ledger: str) -> None:
     """Call ``send(batch, payload)`` on the executors for every batch that ``ledger`` does not have yet.
 
@@ -116,7 +124,7 @@ def deliver(payloads: DataFrame, send, ledger: str) -> None:
             yield pd.DataFrame({"batch": rows["batch"], "error": pd.Series(errors, dtype="object")})
 
     spark, path = payloads.sparkSession, os.path.join(ledger, uuid.uuid4().hex)
-    waiting = payloads.join(acknowledged(spark, ledger), "batch", "left_anti").select("batch", "payload")
+    waiting = payloads.join(for_join(acknowledged(spark, ledger)), "batch", "left_anti").select("batch", "payload")
     waiting.mapInPandas(attempt, "batch long, error string").write.mode("errorifexists").parquet(path)
     failed = spark.read.parquet(path).filter("error is not null").agg(F.count(F.lit(1)).alias("n"), F.min_by("error", "batch")).first()
     if failed["n"]:

@@ -7,7 +7,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from milepost.operators.batches import assign_batches, batch_payloads, number_rows
+from milepost.operators.batches import assign_batches, batch_payloads, gather_batches, number_rows
+from milepost.plans.sync import resume_delivery
+from milepost.sinks.snapshots import publish
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 17])
@@ -48,3 +50,12 @@ def test_documents_are_shuffled_once_on_their_way_into_batches(spark):
     payloads = batch_payloads(assign_batches(spark, df, "id", 7))
     assert payloads._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert {r["batch"]: r["documents"] for r in payloads.collect()} == {n: 7 for n in range(285)} | {285: 5}
+
+
+def test_a_resumed_delivery_leaves_the_documents_where_they_are(spark, scratch):
+    df = spark.range(10).selectExpr("id", "string(id) AS doc_id", "string(id) AS body")
+    publish(spark, gather_batches(assign_batches(spark, df, "id", 4)), scratch + "/batches")
+    resumed = resume_delivery(spark, scratch, lambda batch, payload: None)
+    assert "Exchange hashpartitioning" not in resumed._jdf.queryExecution().executedPlan().toString()
+    assert {(r["doc_id"], r["batch"]) for r in resumed.collect()} == {(str(n), n // 4) for n in range(10)}
+    assert resume_delivery(spark, scratch, lambda batch, payload: None).isEmpty()
