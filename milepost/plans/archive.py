@@ -35,10 +35,9 @@ def _plain(value: Column) -> Column:
 
 
 def _held_values(history: DataFrame, fresh: bool) -> DataFrame:
-    """``(doc_id, field, held)`` per record and field, with ``held`` the year, the value as text and ``fresh``."""
-    values = F.array(*(F.struct(F.lit(name).alias("field"), _comparable(name).alias("value")) for name in LATEST_ONLY))
-    return (history.filter("year is not null").select("doc_id", "year", F.explode(values).alias("v"))
-            .select("doc_id", "v.field", F.struct("year", "v.value", F.lit(fresh).alias("fresh")).alias("held")))
+    """``(doc_id, fresh, year)`` and the fields as text, per record."""
+    return history.filter("year is not null").select(
+        "doc_id", F.lit(fresh).alias("fresh"), "year", *(_comparable(name).alias(name) for name in LATEST_ONLY))
 
 
 def overwritten_values(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -46,25 +45,36 @@ def overwritten_values(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
     Returns ``(doc_id, field, value, years, replaced_by)``: the years in which the value is lost and
     the document's fresh values of the field, both ascending.  Years without fresh records are left
-    out, as a sync keeps them.  What one task gathers is at most the distinct values of one field of
-    one document.
+    out, as a sync keeps them.
+
+    Most records of a document differ in their year only, so they are first reduced to distinct
+    values with their years.  What one task gathers is at most those of one document.
     """
-    def pairs(of_fresh: bool) -> Column:
-        return F.transform(F.filter("held", lambda h: h["fresh"] == F.lit(of_fresh)),
-                           lambda h: F.struct(h["year"].alias("year"), h["value"].alias("value")))
-
-    both = _held_values(stored, False).unionByName(_held_values(fresh, True))
-    fields = (both.groupBy("doc_id", "field").agg(F.collect_set("held").alias("held"))
-              .select("doc_id", "field", pairs(False).alias("old"), pairs(True).alias("new")))
-    lost = F.filter(F.array_except("old", "new"), lambda pair: pair["value"].isNotNull()
-                    & F.array_contains(F.col("new.year"), pair["year"]))
+    def side(of_fresh: bool) -> Column:
+        return F.collect_list(F.when(F.col("fresh") == F.lit(of_fresh), F.struct("years", *LATEST_ONLY)))
+
+    def values_of(records: str, name: str) -> Column:
+        return F.transform(records, lambda r: F.struct(r[name].alias("value"), r["years"].alias("years")))
+
+    def years_with(records: str, value: Column) -> Column:
+        return F.flatten(F.transform(F.filter(records, lambda r: r["value"] == value), lambda r: r["years"]))
+
+    documents = (_held_values(stored, False).unionByName(_held_values(fresh, True))
+                 .groupBy("doc_id", "fresh", *LATEST_ONLY).agg(F.collect_set("year").alias("years"))
+                 .groupBy("doc_id").agg(side(False).alias("old"), side(True).alias("new"))
+                 .filter((F.size("old") > 0) & (F.size("new") > 0)))
+    # A field with a single value on both sides loses none.
+    fields = F.array(*(F.when(F.size(F.array_distinct(F.concat(f"old.{name}", f"new.{name}"))) > 1, F.struct(
+        F.lit(name).alias("field"), values_of("old", name).alias("old"), values_of("new", name).alias("new")))
+        for name in LATEST_ONLY))
+    texts = (documents.select("doc_id", F.explode(F.array_compact(fields)).alias("of")).select("doc_id", "of.*")
+             .select("*", F.explode(F.array_distinct("old.value")).alias("text")).filter("text is not null"))
+    replaced = F.array_intersect(years_with("old", F.col("text")), F.flatten("new.years"))
+    lost = texts.withColumn("years", F.array_sort(F.array_except(replaced, years_with("new", F.col("text")))))
     replaced_by = F.array_distinct(F.filter("new.value", lambda value: value.isNotNull()))
-    return (fields.select("doc_id", "field", lost.alias("lost"), replaced_by.alias("replaced_by"))
-            .select("*", F.explode(F.array_distinct("lost.value")).alias("text"))
-            .select("doc_id", "field", _plain(F.col("text")).alias("value"),
-                    F.array_sort(F.transform(F.filter("lost", lambda pair: pair["value"] == F.col("text")),
-                                             lambda pair: pair["year"])).alias("years"),
-                    F.array_sort(F.transform("replaced_by", _plain)).alias("replaced_by")))
+    return lost.filter(F.size("years") > 0).select(
+        "doc_id", "field", _plain(F.col("text")).alias("value"), "years",
+        F.array_sort(F.transform(replaced_by, _plain)).alias("replaced_by"))
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame | None:
@@ -95,7 +105,7 @@ def attribute_archive(spark: SparkSession, tables_dir: str, archive_root: str |
     root = archive_root or work_dir(spark, "attribute_archive")
     fresh = build_history(load_tables(spark, tables_dir)).withColumn("doc_id", F.col("id").cast("string"))
     found = f"{new_snapshot_path(root)}-found"
-    (overwritten_values(history_in_store(read_store(spark, tables_dir)), fresh)
+    (overwritten_values(history_in_store(read_store(spark, tables_dir), LATEST_ONLY), fresh)
      .write.mode("errorifexists").parquet(found))
     lost = spark.read.parquet(found)
     add_to_archive(lost, root)

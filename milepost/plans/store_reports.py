@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -52,25 +54,26 @@ def read_documents(spark: SparkSession, tables_dir: str, quarantine: str | None
     return written.select("doc_id", "status", "rev", "years", "others")
 
 
-def history_in_store(store: DataFrame) -> DataFrame:
-    """History records held by valid stored documents, as flat rows.
+def history_in_store(store: DataFrame, wanted: Iterable[str] = tuple(STORED_FIELDS)) -> DataFrame:
+    """History records held by valid stored documents, as flat rows with the ``wanted`` fields.
 
     A field that is missing or of another JSON type is null; the others stay.  A record with
     just the expected fields is read at once, others field by field.
     """
+    kinds = {name: STORED_FIELDS[name] for name in wanted}
     years = (valid_documents(classify_documents(store)).select("doc_id", F.explode("doc").alias("key", "value"))
              .filter(is_year_key(F.col("key"))))
-    records = F.try_variant_get(F.try_variant_get("value", "$", "map<string,variant>")["properties"], "$", "array<variant>")
+    records = F.try_variant_get("value", "$.properties", "array<variant>")
     rows = (years.select("doc_id", F.col("key").cast("int").alias("year"), F.explode(records).alias("record"))
             .filter(is_object(F.col("record"))))
-    ddl = ", ".join(f"{name} {kind}" for name, kind in STORED_FIELDS.items())
+    expected, read = (", ".join(f"{name} {kind}" for name, kind in of.items()) for of in (STORED_FIELDS, kinds))
 
     def field(name: str, kind: str):
         value = F.try_variant_get("record", f"$.{name}", "variant")
         return F.when(fits_type(value, StructType.fromDDL(f"v {kind}")[0].dataType), F.try_variant_get(value, "$", kind))
 
-    fields = (F.when(fits_exactly(F.col("record"), StructType.fromDDL(ddl)), F.try_variant_get("record", "$", f"struct<{ddl}>"))
-              .otherwise(F.struct(*(field(name, kind).alias(name) for name, kind in STORED_FIELDS.items()))))
+    fields = (F.when(fits_exactly(F.col("record"), StructType.fromDDL(expected)), F.try_variant_get("record", "$", f"struct<{read}>"))
+              .otherwise(F.struct(*(field(name, kind).alias(name) for name, kind in kinds.items()))))
     return rows.select("doc_id", "year", fields.alias("fields")).select("doc_id", "year", "fields.*")
 
 

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from milepost.operators import snapshots
 from milepost.operators.merge import merge_documents
+from milepost.plans.archive import overwritten_values
 from milepost.plans.documents import build_documents
+from milepost.plans.history import build_history
 from milepost.plans.quality import repeated_snapshots
 from milepost.plans.sync import dry_run, plan_sync
 from milepost.sources.store import classify_documents, valid_documents
@@ -69,3 +73,11 @@ def test_records_are_formed_after_documents_meet_their_stored_rows(spark, tiny_d
         met = next(i for i, line in enumerate(lines) if "Join" in line)
         assert any("map_from_entries" in line for line in lines[:met])
         assert not any("map_from_entries" in line for line in lines[met:])
+
+
+def test_records_are_grouped_before_their_fields_are_compared(spark, tiny_dir):
+    history = build_history(load_tables(spark, tiny_dir)).withColumn("doc_id", F.col("id").cast("string"))
+    lines = _plan(overwritten_values(history, history))
+    grouped = next(i for i, line in enumerate(lines) if "Aggregate" in line)
+    assert any("Generate" in line for line in lines[:grouped])
+    assert not any("Generate" in line for line in lines[grouped:])
